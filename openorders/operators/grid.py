@@ -102,7 +102,7 @@ def _totals(cells: DataFrame, scope: Sequence[str], value: Column) -> DataFrame:
     sets = [[*keys, "store"], [*keys, "day_key"], keys]
     agg = (cells.groupingSets(sets, *keys, "store", "day_key")
            .agg(F.sum(value).cast("bigint").alias("order_count"),
-                F.grouping_id("store", "day_key").alias("_gid")))
+                (F.grouping("store") * 2 + F.grouping("day_key")).alias("_gid")))
     level = (F.when(F.col("_gid") == 1, "store_total").when(F.col("_gid") == 2, "day_total")
              .otherwise("grand_total"))
     return agg.select(*keys, level.alias("level"), "store", "day_key", "order_count")

@@ -13,7 +13,7 @@ _l0 AS (
       translate(translate(lower(regexp_replace(coalesce(payment_methods, ''), '^{WS}+|{WS}+$', '', 'g')),
                           '[]', ''), '_-"''', '    '),
       '{WS}+', ' ', 'g'), '^ | $', '', 'g') AS method_norm
-  FROM export_lines
+  FROM {SRC}
 ),
 _l1 AS (
   SELECT *,

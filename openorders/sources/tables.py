@@ -34,3 +34,15 @@ class Tables:
         if name not in TABLES:
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
+
+
+def export_lines_schema() -> str:
+    """Explicit schema of a CSV line table: ids as integers, every export column as text."""
+    from openorders.config import EXPORT_COLUMNS
+    text = ", ".join(f"{c} string" for c in EXPORT_COLUMNS)
+    return f"row_id bigint, file_id bigint, line_no bigint, {text}"
+
+
+def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV order lines read with the explicit all-text schema (no type inference)."""
+    return spark.read.schema(export_lines_schema()).parquet(table_path(folder, "export_lines"))
