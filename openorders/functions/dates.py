@@ -53,7 +53,7 @@ def _layout(s: Column, gate: str, pattern: str) -> Column:
     """
     text = s
     if pattern.endswith("/yy"):
-        text = F.regexp_replace(s, gate, "${1}20${2}")
+        text = F.concat(F.regexp_extract(s, gate, 1), F.lit("20"), F.regexp_extract(s, gate, 2))
         pattern = pattern + "yy"
     return F.when(s.rlike(gate), F.try_to_date(text, pattern))
 
