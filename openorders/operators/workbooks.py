@@ -84,9 +84,17 @@ def conform_columns(spark: SparkSession, headers: DataFrame,
 
 def field_positions(mapping: DataFrame) -> DataFrame:
     """One row per file: ``p_<field>`` positions of the five fields (null if unresolved)."""
-    return (mapping.groupBy("file_id").pivot("field", list(REPORT_FIELDS))
-            .agg(F.first("position"))
-            .select("file_id", *[F.col(f).alias(f"p_{f}") for f in REPORT_FIELDS]))
+    return mapping.groupBy("file_id").agg(*[
+        F.max(F.when(F.col("field") == f, F.col("position"))).alias(f"p_{f}")
+        for f in REPORT_FIELDS])
+
+
+def workbook_positions(sheets: DataFrame, mapping: DataFrame, detection: DataFrame) -> DataFrame:
+    """One row per workbook with a chosen sheet: its index, field and account positions."""
+    return (sheets.select("file_id", "sheet_idx")
+            .join(field_positions(mapping), "file_id", "left")
+            .join(detection.select("file_id", F.col("position").alias("p_account")),
+                  "file_id", "left"))
 
 
 def unmapped_fields(mapping: DataFrame) -> DataFrame:
@@ -106,7 +114,8 @@ def account_by_name(headers: DataFrame, config: ReportConfig = DEFAULT) -> DataF
                     F.col("b.position").cast("int").alias("position")))
 
 
-def account_by_value(rows: DataFrame, files: DataFrame, codes: DataFrame) -> DataFrame:
+def account_by_value(rows: DataFrame, files: DataFrame, codes: DataFrame,
+                     headers: DataFrame | None = None) -> DataFrame:
     """Per file in ``files``, the leftmost column whose data cells contain an account code."""
     data = (rows.join(files.select("file_id"), "file_id", "left_semi")
             .where(F.col("row_idx") >= 1)
@@ -114,19 +123,20 @@ def account_by_value(rows: DataFrame, files: DataFrame, codes: DataFrame) -> Dat
             .where(F.col("cell").isNotNull()))
     hits = belongs_to_any(data, codes, "cell").where("has_account")
     best = hits.groupBy("file_id").agg(F.min("position").alias("position"))
-    head = header_cells(header_rows(rows)).select("file_id", "position", F.col("cell").alias("header"))
+    headers = headers if headers is not None else header_rows(rows)
+    head = header_cells(headers).select("file_id", "position", F.col("cell").alias("header"))
     return (files.select("file_id").join(best, "file_id", "left")
             .join(head, ["file_id", "position"], "left")
             .select("file_id", "header", F.col("position").cast("int").alias("position")))
 
 
-def account_detection(rows: DataFrame, codes: DataFrame,
-                      config: ReportConfig = DEFAULT) -> DataFrame:
+def account_detection(rows: DataFrame, codes: DataFrame, config: ReportConfig = DEFAULT,
+                      headers: DataFrame | None = None) -> DataFrame:
     """Per file: the account column found by name first, else by value, and how."""
-    headers = header_rows(rows)
+    headers = headers if headers is not None else header_rows(rows)
     by_name = account_by_name(headers, config)
     unnamed = by_name.where(F.col("position").isNull()).select("file_id")
-    by_value = account_by_value(rows, unnamed, codes)
+    by_value = account_by_value(rows, unnamed, codes, headers)
     n = by_name.alias("n")
     v = by_value.alias("v")
     joined = n.join(v, "file_id", "left")
@@ -145,20 +155,25 @@ def cell_at(position: Column) -> Column:
     return F.coalesce(clean_text(F.try_element_at(F.col("cells"), position + 1)), F.lit(""))
 
 
-def conformed_workbook_lines(rows: DataFrame, mapping: DataFrame,
-                             detection: DataFrame) -> DataFrame:
-    """Data rows of mapped workbooks as conformed lines.
-
-    Files with an unresolved field give no rows; a file without an account
-    column gets a null account.
-    """
-    positions = field_positions(mapping)
+def fully_mapped() -> Column:
+    """True for a positions row whose five report fields are all resolved."""
     complete = F.lit(True)
     for f in REPORT_FIELDS:
         complete = complete & F.col(f"p_{f}").isNotNull()
-    resolved = positions.where(complete).join(
-        detection.select("file_id", F.col("position").alias("p_account")), "file_id", "left")
-    data = rows.where(F.col("row_idx") >= 1).join(resolved, "file_id")
+    return complete
+
+
+def conformed_workbook_lines(sheet_rows: DataFrame, positions: DataFrame) -> DataFrame:
+    """Data rows of mapped workbooks as conformed lines.
+
+    ``positions`` is the per-file table of workbook_positions. Files with an
+    unresolved field give no rows; a file without an account column gets a null
+    account. The positions table has one row per file, so the join with the
+    rows needs no shuffle of the rows when it is small.
+    """
+    resolved = positions.where(fully_mapped())
+    data = (sheet_rows.where(F.col("row_idx") >= 1)
+            .join(resolved, ["file_id", "sheet_idx"]))
     fields = {
         "order_number": "p_order_number",
         "payment_status": "p_payment_status",

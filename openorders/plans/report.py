@@ -23,7 +23,7 @@ from openorders.operators import grid
 from openorders.operators.accounts import filter_account, resolve_account_column
 from openorders.operators.lines import EXPORT_FIELDS, flag_lines, kept_lines
 from openorders.operators.orders import first_line_per_order, funnel_metrics, store_day_counts
-from openorders.sources.sinks import write_table
+from openorders.sources.sinks import stage, write_table
 
 CELL_COLUMNS = ("store", "day_key", "order_count", "overdue")
 
@@ -36,15 +36,19 @@ class BacklogReport:
     details: DataFrame    # kept lines with their source columns
     metrics: DataFrame    # (scope..., original_lines, excluded_lines, kept_lines, unique_orders)
 
-    def write(self, folder: str, partition_by: Sequence[str] | None = None) -> dict[str, str]:
-        """Write summary, details and metrics as Parquet tables under ``folder``."""
+    def write(self, folder: str, partition_by: Sequence[str] | None = None) -> DataFrame:
+        """Write cells, summary, details and metrics as Parquet tables under ``folder``.
+
+        Returns the cells as read back from their table.
+        """
         parts = list(partition_by) if partition_by is not None else list(self.scope)
         order = [c for c in ("row_id", "line_no") if c in self.details.columns]
-        return {
-            "summary": write_table(self.summary, f"{folder}/summary", parts or None),
-            "details": write_table(self.details, f"{folder}/details", parts or None, order),
-            "metrics": write_table(self.metrics, f"{folder}/metrics"),
-        }
+        cells = write_table(self.cells, f"{folder}/cells", parts or None)
+        write_table(self.summary, f"{folder}/summary", parts or None)
+        write_table(self.details, f"{folder}/details", parts or None, order)
+        write_table(self.metrics, f"{folder}/metrics")
+        back = self.cells.sparkSession.read.schema(self.cells.schema).parquet(cells)
+        return back.select(*self.cells.columns)
 
 
 def account_column(lines: DataFrame, fields: dict, config: ReportConfig) -> str | None:
@@ -58,10 +62,14 @@ def account_column(lines: DataFrame, fields: dict, config: ReportConfig) -> str
 def backlog_report(lines: DataFrame, account: str | None = None,
                    config: ReportConfig = DEFAULT, fields: dict | None = None,
                    scope: Sequence[str] = (), order_by: Sequence[str] = ("row_id",),
-                   detail_columns: Sequence[str] | None = None) -> BacklogReport:
+                   detail_columns: Sequence[str] | None = None,
+                   stage_dir: str | None = None) -> BacklogReport:
     """Backlog report of ``lines`` for one account (None: all accounts), per scope.
 
     Raises when an account is requested and the lines have no account column.
+    With ``stage_dir`` the store-by-day counts (small: one row per scope, store
+    and day) are written there once; the cells, the grid and its totals are all
+    derived from that table instead of from the lines again.
     """
     fields = fields or EXPORT_FIELDS
     scope = tuple(scope)
@@ -75,6 +83,8 @@ def backlog_report(lines: DataFrame, account: str | None = None,
     kept = kept_lines(flagged)
     first = first_line_per_order(kept, scope, order_by)
     counts = store_day_counts(first, scope)
+    if stage_dir is not None:
+        counts = stage(counts, f"{stage_dir}/counts")
     cells = grid.overdue_vs_latest(counts, scope).select(*scope, *CELL_COLUMNS)
     summary = grid.summary_grid(counts, scope)
     details = kept.select(*[c for c in scope if c not in source_cols], *source_cols)

@@ -36,14 +36,15 @@ def backlog_report_job(spark: SparkSession, folder: str, account: str | None = "
     """
     out = out or run_folder(spark, "backlog_report")
     report = backlog_report(read_export_lines(spark, folder), account,
-                            detail_columns=DETAIL_COLUMNS)
-    report.write(out)
+                            detail_columns=DETAIL_COLUMNS, stage_dir=f"{out}/stage")
+    cells = report.write(out)
     if account is not None:
-        runs = report.metrics.select(F.lit(account).alias("account"), F.lit(title).alias("title"),
-                                     F.lit(as_of).cast("date").alias("as_of"), "unique_orders")
+        metrics = spark.read.parquet(f"{out}/metrics")
+        runs = metrics.select(F.lit(account).alias("account"), F.lit(title).alias("title"),
+                              F.lit(as_of).cast("date").alias("as_of"), "unique_orders")
         manifest = delivery_rows(runs, read_table(spark, folder, "recipients"))
         write_table(manifest, f"{out}/manifest")
-    return report.cells
+    return cells
 
 
 def backlog_report_all_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,36 +60,39 @@ def _account_scoped_lines(spark: SparkSession, folder: str, all_label: str | Non
 
 def backlog_by_account(spark: SparkSession, folder: str) -> DataFrame:
     """Independent backlog reports for every recipient account in one job."""
+    out = run_folder(spark, "backlog_by_account")
     report = backlog_report(_account_scoped_lines(spark, folder), scope=["account"],
-                            detail_columns=DETAIL_COLUMNS)
-    report.write(run_folder(spark, "backlog_by_account"))
-    return report.cells
+                            detail_columns=DETAIL_COLUMNS, stage_dir=f"{out}/stage")
+    return report.write(out)
 
 
 def backlog_per_export_file(spark: SparkSession, folder: str) -> DataFrame:
     """Independent all-accounts backlog reports for every CSV export file."""
+    out = run_folder(spark, "backlog_per_export_file")
     report = backlog_report(read_export_lines(spark, folder), scope=["file_id"],
-                            order_by=["line_no"], detail_columns=DETAIL_COLUMNS)
-    report.write(run_folder(spark, "backlog_per_export_file"))
-    return report.cells
+                            order_by=["line_no"], detail_columns=DETAIL_COLUMNS,
+                            stage_dir=f"{out}/stage")
+    return report.write(out)
 
 
 def fixed_layout_backlog_report(spark: SparkSession, folder: str) -> DataFrame:
     """The batch layout: quotes kept in payment text, known-days grid with totals and flags."""
     config = DEFAULT.with_(quotes_as_space=False)
-    report = backlog_report(read_export_lines(spark, folder), None, config,
-                            detail_columns=DETAIL_COLUMNS)
     out = run_folder(spark, "fixed_layout_backlog_report")
-    write_table(report.summary, f"{out}/summary")
+    report = backlog_report(read_export_lines(spark, folder), None, config,
+                            detail_columns=DETAIL_COLUMNS, stage_dir=f"{out}/stage")
+    path = write_table(report.summary, f"{out}/summary")
     write_table(report.details, f"{out}/details", sort_by=["row_id"])
-    return report.summary
+    return spark.read.schema(report.summary.schema).parquet(path)
 
 
 def summary_table_write(spark: SparkSession, folder: str) -> DataFrame:
     """Known-days summary per account and for all accounts, written and read back."""
     scoped = _account_scoped_lines(spark, folder, ALL_ACCOUNTS).withColumnRenamed("account", "scope")
-    report = backlog_report(scoped, scope=["scope"], detail_columns=DETAIL_COLUMNS)
-    path = f"{run_folder(spark, 'summary_table_write')}/summary"
+    out = run_folder(spark, "summary_table_write")
+    report = backlog_report(scoped, scope=["scope"], detail_columns=DETAIL_COLUMNS,
+                            stage_dir=f"{out}/stage")
+    path = f"{out}/summary"
     write_summary_table(report.summary, path)
     return read_summary_table(spark, path)
 
@@ -119,53 +123,54 @@ def detail_table_write(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_export_backlog_report(spark: SparkSession, folder: str) -> DataFrame:
     """One all-accounts report over every CSV and workbook export read together."""
-    lines, skipped = scan_exports_lines(spark, folder)
-    report = backlog_report(lines, None, fields=CONFORMED_FIELDS,
-                            order_by=["file_id", "line_no"])
     out = run_folder(spark, "mixed_export_backlog_report")
-    report.write(out)
+    lines, skipped = scan_exports_lines(spark, folder, f"{out}/workbooks")
+    report = backlog_report(lines, None, fields=CONFORMED_FIELDS,
+                            order_by=["file_id", "line_no"], stage_dir=f"{out}/stage")
     write_table(skipped, f"{out}/skipped_files")
-    return report.cells
+    return report.write(out)
 
 
 def workbook_backlog_report(spark: SparkSession, folder: str) -> DataFrame:
     """Independent all-accounts reports for every workbook export."""
-    lines, skipped = scan_exports_lines(spark, folder)
+    out = run_folder(spark, "workbook_backlog_report")
+    lines, skipped = scan_exports_lines(spark, folder, f"{out}/workbooks")
     kinds = read_table(spark, folder, "export_files").where(file_kind("file_name") == "workbook")
     books = lines.join(kinds.select("file_id"), "file_id", "left_semi")
     report = backlog_report(books, None, fields=CONFORMED_FIELDS, scope=["file_id"],
-                            order_by=["line_no"])
-    out = run_folder(spark, "workbook_backlog_report")
-    report.write(out)
+                            order_by=["line_no"], stage_dir=f"{out}/stage")
     write_table(skipped.where(F.col("reason") != "unreadable"), f"{out}/unmapped_files")
-    return report.cells
+    return report.write(out)
 
 
-def _request_plan(spark: SparkSession, folder: str):
-    lines, skipped = scan_exports_lines(spark, folder)
+def _request_plan(spark: SparkSession, folder: str, out: str):
+    lines, skipped = scan_exports_lines(spark, folder, f"{out}/workbooks")
     requests = read_table(spark, folder, "report_requests")
-    return requests, rq.run_reports(lines, requests), skipped
+    return requests, rq.run_reports(lines, requests, stage_dir=f"{out}/stage"), skipped
 
 
 def report_request_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Store-day counts for every report request, flagged by latest day and request date."""
-    requests, report, skipped = _request_plan(spark, folder)
+    out = run_folder(spark, "report_request_batch")
+    requests, report, skipped = _request_plan(spark, folder, out)
     metrics = rq.request_metrics(requests, report, read_table(spark, folder, "export_files"),
                                  skipped)
-    write_table(metrics, f"{run_folder(spark, 'report_request_batch')}/metrics")
-    return rq.request_cells(requests, report)
+    write_table(metrics, f"{out}/metrics")
+    cells = rq.request_cells(requests, report)
+    return spark.read.schema(cells.schema).parquet(write_table(cells, f"{out}/cells"))
 
 
 def delivery_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The mail outbox: one row per account request whose account has recipients."""
-    requests, report, skipped = _request_plan(spark, folder)
+    out = run_folder(spark, "delivery_manifest")
+    requests, report, skipped = _request_plan(spark, folder, out)
     metrics = rq.request_metrics(requests, report, read_table(spark, folder, "export_files"),
                                  skipped)
     runs = metrics.where(F.col("account").isNotNull()).select(
         "request_id", "account", "title", "as_of", "unique_orders")
     manifest = delivery_rows(runs, read_table(spark, folder, "recipients")).select(
         "request_id", "account", "to_line", "subject", "file_name", "unique_orders")
-    path = write_table(manifest, f"{run_folder(spark, 'delivery_manifest')}/outbox")
+    path = write_table(manifest, f"{out}/outbox")
     return spark.read.schema(manifest.schema).parquet(path)
 
 

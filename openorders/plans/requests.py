@@ -38,8 +38,8 @@ def _null_safe(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFra
     return left.join(right, cond, how).drop(right["file_id"]).drop(right["run_account"])
 
 
-def run_reports(lines: DataFrame, requests: DataFrame,
-                config: ReportConfig = DEFAULT) -> BacklogReport:
+def run_reports(lines: DataFrame, requests: DataFrame, config: ReportConfig = DEFAULT,
+                stage_dir: str | None = None) -> BacklogReport:
     """One backlog report per distinct (file_id, run_account) of the requests.
 
     ``lines`` is a conformed line table (see sources.exports.scan_exports). A
@@ -49,7 +49,7 @@ def run_reports(lines: DataFrame, requests: DataFrame,
     joined = lines.join(runs, "file_id")
     belongs = F.col("run_account").isNull() | F.upper(F.col("account")).contains(F.col("run_account"))
     return backlog_report(joined.where(F.coalesce(belongs, F.lit(False))), None, config,
-                          CONFORMED_FIELDS, RUN_KEY, ("line_no",))
+                          CONFORMED_FIELDS, RUN_KEY, ("line_no",), stage_dir=stage_dir)
 
 
 def request_cells(requests: DataFrame, report: BacklogReport) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from openorders.config import DEFAULT, ReportConfig
 from openorders.operators import workbooks as wb
+from openorders.sources.sinks import stage
 
 CONFORMED_COLUMNS = ("file_id", "line_no", "order_number", "payment_status",
                      "payment_method", "store", "order_date_raw", "account")
@@ -40,13 +41,18 @@ class WorkbookPlan:
     @classmethod
     def build(cls, spark: SparkSession, sheet_rows: DataFrame,
               config: ReportConfig = DEFAULT) -> "WorkbookPlan":
+        """Sheet choice, header rows and field mapping of every workbook."""
         sheets = wb.first_populated_sheet(sheet_rows)
         rows = wb.chosen_sheet_rows(sheet_rows, sheets)
         headers = wb.header_rows(rows)
         return cls(sheets, rows, headers, wb.conform_columns(spark, headers, config))
 
     def detection(self, codes: DataFrame, config: ReportConfig = DEFAULT) -> DataFrame:
-        return wb.account_detection(self.rows, codes, config)
+        return wb.account_detection(self.rows, codes, config, self.headers)
+
+    def positions(self, codes: DataFrame, config: ReportConfig = DEFAULT) -> DataFrame:
+        """One row per workbook: chosen sheet, field positions and account column."""
+        return wb.workbook_positions(self.sheets, self.mapping, self.detection(codes, config))
 
 
 def workbook_rows(sheet_rows: DataFrame, export_files: DataFrame) -> DataFrame:
@@ -57,12 +63,16 @@ def workbook_rows(sheet_rows: DataFrame, export_files: DataFrame) -> DataFrame:
 
 def scan_exports(spark: SparkSession, csv_lines: DataFrame, sheet_rows: DataFrame,
                  export_files: DataFrame, codes: DataFrame,
-                 config: ReportConfig = DEFAULT) -> tuple[DataFrame, DataFrame]:
+                 config: ReportConfig = DEFAULT,
+                 stage_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(lines, skipped): conformed lines of every readable file, and files left out.
 
     ``csv_lines`` uses the CSV export column names; workbook values are trimmed.
     ``skipped`` holds (file_id, file_name, reason) with reason 'unreadable',
-    'no_populated_sheet' or 'unmapped_fields'.
+    'no_populated_sheet' or 'unmapped_fields'. With ``stage_dir`` the small
+    per-workbook positions table (chosen sheet, field positions, account
+    column) is written once there, so every later pass over the lines reads it
+    instead of deriving it again.
     """
     kinds = export_files.select("file_id", "file_name", file_kind("file_name").alias("kind"))
     csv_ids = kinds.where(F.col("kind") == "csv").select("file_id")
@@ -72,14 +82,17 @@ def scan_exports(spark: SparkSession, csv_lines: DataFrame, sheet_rows: DataFram
                        ("order_number", "order_number"), ("payment_status", "payment_status"),
                        ("payment_methods", "payment_method"), ("nickname", "store"),
                        ("ordered_date", "order_date_raw"), ("merchant_id", "account"))]))
-    plan = WorkbookPlan.build(spark, workbook_rows(sheet_rows, export_files), config)
-    books = wb.conformed_workbook_lines(plan.rows, plan.mapping, plan.detection(codes, config))
+    books_rows = workbook_rows(sheet_rows, export_files)
+    positions = WorkbookPlan.build(spark, books_rows, config).positions(codes, config)
+    if stage_dir is not None:
+        positions = stage(positions, f"{stage_dir}/positions")
+    books = wb.conformed_workbook_lines(books_rows, positions)
     lines = csv.unionByName(books.select(*CONFORMED_COLUMNS))
 
-    unmapped = wb.unmapped_fields(plan.mapping).select("file_id").withColumn(
-        "reason", F.lit("unmapped_fields"))
+    unmapped = (positions.where(~wb.fully_mapped()).select("file_id")
+                .withColumn("reason", F.lit("unmapped_fields")))
     no_sheet = (kinds.where(F.col("kind") == "workbook").select("file_id")
-                .join(plan.sheets, "file_id", "left_anti")
+                .join(positions, "file_id", "left_anti")
                 .withColumn("reason", F.lit("no_populated_sheet")))
     unreadable = (kinds.where(F.col("kind") == "unreadable").select("file_id")
                   .withColumn("reason", F.lit("unreadable")))

@@ -10,10 +10,9 @@ append-only snapshots with a run id, and readers take each scope's latest run.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 OUTPUT_DIR_KEY = "spark.openorders.output.dir"
@@ -60,6 +59,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write a (small, reused) intermediate result and continue from the written table.
+
+    This cuts the lineage: later steps read the table instead of re-planning and
+    recomputing everything behind it, and a lost executor cannot take the result
+    with it.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_snapshot(df: DataFrame, path: str, run_id: str, partition_by: list[str]) -> str:
     """Append ``df`` as run ``run_id`` of a table partitioned by ``partition_by``."""
     (df.withColumn("run_id", F.lit(run_id)).repartition(*partition_by)
@@ -80,12 +90,3 @@ def write_csv_text(df: DataFrame, path: str) -> str:
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return path
-
-
-def latest_first(df: DataFrame, key: list[str], order_col: str) -> DataFrame:
-    w = Window.partitionBy(*key).orderBy(F.col(order_col).desc())
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)
