@@ -110,8 +110,10 @@ def test_conformed_lines_trim_values_and_keep_missing_account_null(spark):
                                           [" A-1 ", "PAID", "[CARD]", "shop ", "3/7/2026"],
                                           ["A-2", None]])]})
     headers = wb.header_rows(rows)
-    lines = wb.conformed_workbook_lines(rows, wb.conform_columns(spark, headers),
-                                        wb.account_detection(rows, codes))
+    positions = wb.workbook_positions(wb.first_populated_sheet(rows),
+                                      wb.conform_columns(spark, headers),
+                                      wb.account_detection(rows, codes))
+    lines = wb.conformed_workbook_lines(rows, positions)
     got = sorted(tuple(r) for r in lines.collect())
     assert got == [(7, 1, "A-1", "PAID", "[CARD]", "shop", "3/7/2026", None),
                    (7, 2, "A-2", "", "", "", "", None)]
