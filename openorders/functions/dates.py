@@ -9,11 +9,11 @@ on a lenient parser or on the session's time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from openorders.config import UNKNOWN_DATE
-from openorders.functions.text import NON_WS_CLASS, _col, clean_text
+from openorders.functions.text import _col, clean_text, spaces_for_ws
 
 # English three-letter month labels, January first.
 MONTH_SHORT_LABELS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug",
@@ -58,25 +58,58 @@ def _layout(s: Column, gate: str, pattern: str) -> Column:
     return F.when(s.rlike(gate), F.try_to_date(text, pattern))
 
 
+def first_token(cleaned) -> Column:
+    """Cleaned text up to its first white space."""
+    return F.substring_index(spaces_for_ws(cleaned), " ", 1)
+
+
+def without_time(cleaned) -> Column:
+    """Text without a trailing time of day."""
+    return F.regexp_replace(_col(cleaned), TRAILING_TIME, "")
+
+
+def _parsed(token: Column, bare: Column) -> Column:
+    candidates = [_layout(token, _D_M_Y4, "d/M/yyyy")]
+    candidates += [_layout(bare, g, p) for g, p in FALLBACK_LAYOUTS]
+    return F.coalesce(*candidates)
+
+
+def _key(cleaned: Column, token: Column, bare: Column, fold_unparsed: bool) -> Column:
+    unparsed = F.lit(UNKNOWN_DATE) if fold_unparsed else cleaned
+    iso = F.date_format(_parsed(token, bare), "yyyy-MM-dd")
+    return F.when(cleaned == "", F.lit(UNKNOWN_DATE)).otherwise(F.coalesce(iso, unparsed))
+
+
 def parsed_day(cleaned) -> Column:
     """DateType day of already-cleaned date text, or null when no layout accepts it."""
     s = _col(cleaned)
-    token = F.regexp_extract(s, "^" + NON_WS_CLASS + "+", 0)
-    without_time = F.regexp_replace(s, TRAILING_TIME, "")
-    candidates = [_layout(token, _D_M_Y4, "d/M/yyyy")]
-    candidates += [_layout(without_time, g, p) for g, p in FALLBACK_LAYOUTS]
-    return F.coalesce(*candidates)
+    return _parsed(first_token(s), without_time(s))
 
 
 def order_day_key(c, fold_unparsed: bool = False) -> Column:
     """Day key of raw order-date text: ISO day, 'Unknown Date' or the cleaned text.
 
     With ``fold_unparsed`` text that no layout accepts also becomes 'Unknown Date'.
+    For whole tables prefer ``with_day_key``, which computes the shared parts once.
     """
     s = clean_text(c)
-    unparsed = F.lit(UNKNOWN_DATE) if fold_unparsed else s
-    iso = F.date_format(parsed_day(s), "yyyy-MM-dd")
-    return F.when(s == "", F.lit(UNKNOWN_DATE)).otherwise(F.coalesce(iso, unparsed))
+    return _key(s, first_token(s), without_time(s), fold_unparsed)
+
+
+def with_day_key(df: DataFrame, source: str, out: str = "day_key",
+                 fold_unparsed: bool = False) -> DataFrame:
+    """Adds the day key of text column ``source`` as ``out``.
+
+    The cleaned text, its first token and its time-less form are computed once
+    per row as columns of their own; every layout then reads those columns
+    instead of re-deriving them inside each branch.
+    """
+    parts = df.withColumn("_date_clean", clean_text(source))
+    parts = parts.withColumns({"_date_token": first_token("_date_clean"),
+                               "_date_bare": without_time("_date_clean")})
+    keyed = parts.withColumn(out, _key(F.col("_date_clean"), F.col("_date_token"),
+                                       F.col("_date_bare"), fold_unparsed))
+    return keyed.drop("_date_clean", "_date_token", "_date_bare")
 
 
 def day_of_key(key) -> Column:

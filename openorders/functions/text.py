@@ -1,7 +1,9 @@
 """Column expressions that clean and compare export text.
 
 Everything here is a native Spark expression, so it stays inside whole-stage
-codegen; nothing calls back into Python per row.
+codegen; nothing calls back into Python per row. The hot functions avoid
+regular expressions: trimming is ``btrim`` over an explicit character set and
+label normalisation is one ``translate`` plus a collapse of repeated spaces.
 """
 
 from __future__ import annotations
@@ -17,8 +19,11 @@ WS_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 NON_WS_CLASS = "[^" + WS_CLASS[1:]
-_EDGE_WS = f"^{WS_CLASS}+|{WS_CLASS}+$"
-_WS_RUN = f"{WS_CLASS}+"
+# The same 29 characters as a plain string, in code-point order.
+WS_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+            "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+            "\u2028\u2029\u202f\u205f\u3000")
+_WS_AS_SPACE = " " * len(WS_CHARS)
 
 
 def _col(c) -> Column:
@@ -27,24 +32,37 @@ def _col(c) -> Column:
 
 def clean_text(c) -> Column:
     """Null becomes ''; Unicode white space is stripped from both ends."""
-    return F.regexp_replace(F.coalesce(_col(c), F.lit("")), _EDGE_WS, "")
+    return F.btrim(F.coalesce(_col(c), F.lit("")), F.lit(WS_CHARS))
+
+
+def spaces_for_ws(c) -> Column:
+    """Every white-space character replaced by a plain space."""
+    return F.translate(_col(c), WS_CHARS, _WS_AS_SPACE)
+
+
+def collapse_spaces(c) -> Column:
+    """Runs of plain spaces become one space; both ends are stripped."""
+    return F.btrim(F.regexp_replace(_col(c), "  +", " "), F.lit(" "))
 
 
 def collapse_ws(c) -> Column:
     """Each run of white space becomes one space; both ends are stripped."""
-    return F.regexp_replace(F.regexp_replace(_col(c), _WS_RUN, " "), "^ | $", "")
+    return collapse_spaces(spaces_for_ws(c))
 
 
 def normalize_label(c, quotes_as_space: bool = True) -> Column:
     """Comparable label: lower case, brackets deleted, ``_ - " '`` as spaces.
 
     With ``quotes_as_space=False`` quotes are kept, which is how the batch
-    layout normalises payment text.
+    layout normalises payment text. One ``translate`` turns the separators and
+    all white space into spaces and deletes the brackets (characters past the
+    end of the replacement string are deleted).
     """
-    s = F.lower(clean_text(c))
-    s = F.translate(s, "[]", "")
-    s = F.translate(s, "_-\"'", "    ") if quotes_as_space else F.translate(s, "_-", "  ")
-    return collapse_ws(s)
+    spaced = "_-\"'" if quotes_as_space else "_-"
+    matching = spaced + WS_CHARS + "[]"
+    s = F.translate(F.lower(F.coalesce(_col(c), F.lit(""))), matching,
+                    " " * (len(spaced) + len(WS_CHARS)))
+    return collapse_spaces(s)
 
 
 def is_cod(method_norm) -> Column:

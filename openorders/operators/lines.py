@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from openorders.config import DEFAULT, ReportConfig
-from openorders.functions.dates import order_day_key
+from openorders.functions.dates import with_day_key
 from openorders.functions.text import is_cod, is_cod_whole_word, normalize_label
 
 # Field names of a CSV order export.
@@ -57,8 +57,8 @@ def flag_lines(df: DataFrame, fields: dict | None = None,
         "store": F.coalesce(F.col(f["store"]), F.lit("")),
         "status_norm": status_norm,
         "method_norm": method_norm,
-        "day_key": order_day_key(F.col(f["order_date"]), config.fold_unparsed),
     })
+    flagged = with_day_key(flagged, f["order_date"], "day_key", config.fold_unparsed)
     flagged = flagged.withColumn("is_cod", cod_test(F.col("method_norm")))
     return flagged.withColumn(
         "excluded", (F.col("status_norm") == F.lit(config.excluded_status)) & ~F.col("is_cod"))

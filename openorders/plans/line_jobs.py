@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from openorders.config import DEFAULT, EXPORT_COLUMNS, ReportConfig
-from openorders.functions.dates import day_label, order_day_key
+from openorders.functions.dates import day_label, with_day_key
 from openorders.functions.text import (clean_text, is_cod, is_cod_whole_word,
                                        normalize_label)
 from openorders.operators import grid
@@ -20,6 +20,7 @@ from openorders.operators.accounts import filter_account
 from openorders.operators.lines import flag_lines, kept_lines
 from openorders.operators.orders import (first_line_per_order, funnel_metrics,
                                          store_day_counts)
+from openorders.sources.sinks import run_folder, stage
 from openorders.sources.tables import read_table
 
 
@@ -38,6 +39,16 @@ def report_cells(spark: SparkSession, folder: str, config: ReportConfig = DEFAUL
     return store_day_counts(first_line_per_order(kept))
 
 
+def staged_cells(spark: SparkSession, folder: str, job: str,
+                 config: ReportConfig = DEFAULT) -> DataFrame:
+    """The counts written once to the job's run folder, for views that read them many times.
+
+    The grid views join and aggregate the counts in several branches; reading
+    a small written table keeps each branch from recomputing the line plan.
+    """
+    return stage(report_cells(spark, folder, config), f"{run_folder(spark, job)}/counts")
+
+
 # -- scalar views of every line ------------------------------------------------
 
 def clean_text_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,8 +92,8 @@ def exclude_unpaid(spark: SparkSession, folder: str,
 
 def order_day_key_job(spark: SparkSession, folder: str) -> DataFrame:
     """Day key of every line."""
-    return export_lines(spark, folder).select("row_id",
-                                              order_day_key("ordered_date").alias("day_key"))
+    lines = export_lines(spark, folder).select("row_id", "ordered_date")
+    return with_day_key(lines, "ordered_date").select("row_id", "day_key")
 
 
 def day_label_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,32 +146,34 @@ def known_days_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def day_axis_job(spark: SparkSession, folder: str) -> DataFrame:
     """The report's known day keys with the latest marked."""
-    return grid.day_axis(report_cells(spark, folder))
+    return grid.day_axis(staged_cells(spark, folder, "day_axis"))
 
 
 def pivot_grid_job(spark: SparkSession, folder: str) -> DataFrame:
     """Complete store x day grid with zeros, in long form."""
-    return grid.complete_grid(report_cells(spark, folder))
+    return grid.complete_grid(staged_cells(spark, folder, "pivot_grid"))
 
 
 def totals_all_days_job(spark: SparkSession, folder: str) -> DataFrame:
     """Grid with totals over every day key (screen view)."""
-    return grid.totals_all_days(report_cells(spark, folder))
+    return grid.totals_all_days(staged_cells(spark, folder, "totals_all_days"))
 
 
 def totals_known_days_job(spark: SparkSession, folder: str) -> DataFrame:
     """Grid with totals over known days only (workbook view)."""
-    return grid.totals_known_days(report_cells(spark, folder))
+    return grid.totals_known_days(staged_cells(spark, folder, "totals_known_days"))
 
 
 def overdue_vs_latest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Known-day cells flagged when older than the report's latest day key."""
-    return grid.overdue_vs_latest(report_cells(spark, folder), keep_unknown=False)
+    return grid.overdue_vs_latest(staged_cells(spark, folder, "overdue_vs_latest"),
+                                  keep_unknown=False)
 
 
 def overdue_vs_latest_folded(spark: SparkSession, folder: str) -> DataFrame:
     """Overdue flags with unparsed date text folded into the unknown bucket."""
-    cells = report_cells(spark, folder, DEFAULT.with_(fold_unparsed=True))
+    cells = staged_cells(spark, folder, "overdue_vs_latest_folded",
+                         DEFAULT.with_(fold_unparsed=True))
     return grid.overdue_vs_latest(cells, keep_unknown=False)
 
 
@@ -171,12 +184,12 @@ def overdue_vs_today_job(spark: SparkSession, folder: str, as_of: str = "2026-07
 
 def report_order_job(spark: SparkSession, folder: str) -> DataFrame:
     """Report row positions of the known-days grid."""
-    return grid.report_order(grid.totals_known_days(report_cells(spark, folder)))
+    return grid.report_order(grid.totals_known_days(staged_cells(spark, folder, "report_order")))
 
 
 def render_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """Screen and workbook text of every known-days grid count."""
-    g = grid.totals_known_days(report_cells(spark, folder))
+    g = grid.totals_known_days(staged_cells(spark, folder, "render_count"))
     digits = F.col("order_count").cast("string")
     zero = F.col("order_count") == 0
     workbook = F.when((F.col("level") == "cell") & zero, "").otherwise(digits)
@@ -219,9 +232,8 @@ def lenient_date_guess(spark: SparkSession, folder: str) -> DataFrame:
     to their guess, so Python work grows with distinct texts, not with lines.
     """
     from openorders.functions.lenient import lenient_day_key
-    lines = export_lines(spark, folder).select(
-        "row_id", clean_text("ordered_date").alias("date_clean"),
-        order_day_key("ordered_date").alias("day_key"))
+    lines = with_day_key(export_lines(spark, folder), "ordered_date").select(
+        "row_id", clean_text("ordered_date").alias("date_clean"), "day_key")
     texts = lines.select("date_clean").distinct()
     guesses = texts.select("date_clean", lenient_day_key("date_clean").alias("lenient_day_key"))
     joined = lines.join(guesses, "date_clean")
