@@ -35,17 +35,20 @@ class BacklogReport:
     summary: DataFrame    # (scope..., level, store, day_key, order_count, overdue)
     details: DataFrame    # kept lines with their source columns
     metrics: DataFrame    # (scope..., original_lines, excluded_lines, kept_lines, unique_orders)
+    details_written: str | None = None   # where details already are, when staged
 
     def write(self, folder: str, partition_by: Sequence[str] | None = None) -> DataFrame:
         """Write cells, summary, details and metrics as Parquet tables under ``folder``.
 
-        Returns the cells as read back from their table.
+        Details staged by the report are not written a second time. Returns the
+        cells as read back from their table.
         """
         parts = list(partition_by) if partition_by is not None else list(self.scope)
         order = [c for c in ("row_id", "line_no") if c in self.details.columns]
         cells = write_table(self.cells, f"{folder}/cells", parts or None)
         write_table(self.summary, f"{folder}/summary", parts or None)
-        write_table(self.details, f"{folder}/details", parts or None, order)
+        if self.details_written is None:
+            write_table(self.details, f"{folder}/details", parts or None, order)
         write_table(self.metrics, f"{folder}/metrics")
         back = self.cells.sparkSession.read.schema(self.cells.schema).parquet(cells)
         return back.select(*self.cells.columns)
@@ -67,9 +70,13 @@ def backlog_report(lines: DataFrame, account: str | None = None,
     """Backlog report of ``lines`` for one account (None: all accounts), per scope.
 
     Raises when an account is requested and the lines have no account column.
-    With ``stage_dir`` the store-by-day counts (small: one row per scope, store
-    and day) are written there once; the cells, the grid and its totals are all
-    derived from that table instead of from the lines again.
+
+    With ``stage_dir`` the lines are flagged once: the kept lines, with their
+    order key, store and day key, are written there as the details table, and
+    the first line per order, the counts and the kept half of the metrics are
+    read from it. Only a cheap pass over the payment columns counts the
+    excluded lines. The store-by-day counts (small: one row per scope, store and
+    day) are written there too, and the cells, grid and totals read them.
     """
     fields = fields or EXPORT_FIELDS
     scope = tuple(scope)
@@ -81,14 +88,41 @@ def backlog_report(lines: DataFrame, account: str | None = None,
     source_cols = list(detail_columns) if detail_columns is not None else list(lines.columns)
     flagged = flag_lines(lines, fields, config)
     kept = kept_lines(flagged)
+    details = kept.select(*[c for c in scope if c not in source_cols], *source_cols)
+    details_written = None
+    if stage_dir is not None:
+        derived = [c for c in ("order_key", "store", "day_key", *order_by)
+                   if c not in details.columns]
+        details_written = f"{stage_dir}/details"
+        kept = stage(kept.select(*details.columns, *derived), details_written,
+                     list(scope) or None, list(order_by))
+        details = kept
+        metrics = _metrics_from_kept(kept, flagged, scope)
+    else:
+        metrics = funnel_metrics(flagged, scope)
     first = first_line_per_order(kept, scope, order_by)
     counts = store_day_counts(first, scope)
     if stage_dir is not None:
         counts = stage(counts, f"{stage_dir}/counts")
     cells = grid.overdue_vs_latest(counts, scope).select(*scope, *CELL_COLUMNS)
     summary = grid.summary_grid(counts, scope)
-    details = kept.select(*[c for c in scope if c not in source_cols], *source_cols)
-    return BacklogReport(scope, cells, summary, details, funnel_metrics(flagged, scope))
+    return BacklogReport(scope, cells, summary, details, metrics, details_written)
+
+
+def _metrics_from_kept(kept: DataFrame, flagged: DataFrame, scope: tuple[str, ...]) -> DataFrame:
+    """Funnel metrics from the written kept lines plus a count of the excluded ones."""
+    per_key = kept.groupBy(*scope, "order_key").agg(F.count(F.lit(1)).alias("n"))
+    kept_part = per_key.groupBy(*scope).agg(
+        F.sum("n").alias("kept_lines"), F.count(F.lit(1)).alias("unique_orders"),
+        F.lit(0).cast("bigint").alias("excluded_lines"))
+    excl_part = flagged.where(F.col("excluded")).groupBy(*scope).agg(
+        F.lit(0).cast("bigint").alias("kept_lines"), F.lit(0).cast("bigint").alias("unique_orders"),
+        F.count(F.lit(1)).alias("excluded_lines"))
+    both = kept_part.unionByName(excl_part).groupBy(*scope).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("kept_lines", "unique_orders", "excluded_lines")])
+    return both.select(*scope, (F.col("kept_lines") + F.col("excluded_lines")).alias("original_lines"),
+                       "excluded_lines", "kept_lines", "unique_orders")
 
 
 def delivery_rows(runs: DataFrame, recipients: DataFrame, title_col: str = "title",

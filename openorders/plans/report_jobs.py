@@ -36,7 +36,7 @@ def backlog_report_job(spark: SparkSession, folder: str, account: str | None = "
     """
     out = out or run_folder(spark, "backlog_report")
     report = backlog_report(read_export_lines(spark, folder), account,
-                            detail_columns=DETAIL_COLUMNS, stage_dir=f"{out}/stage")
+                            detail_columns=DETAIL_COLUMNS, stage_dir=out)
     cells = report.write(out)
     if account is not None:
         metrics = spark.read.parquet(f"{out}/metrics")
@@ -62,7 +62,7 @@ def backlog_by_account(spark: SparkSession, folder: str) -> DataFrame:
     """Independent backlog reports for every recipient account in one job."""
     out = run_folder(spark, "backlog_by_account")
     report = backlog_report(_account_scoped_lines(spark, folder), scope=["account"],
-                            detail_columns=DETAIL_COLUMNS, stage_dir=f"{out}/stage")
+                            detail_columns=DETAIL_COLUMNS, stage_dir=out)
     return report.write(out)
 
 
@@ -71,18 +71,20 @@ def backlog_per_export_file(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "backlog_per_export_file")
     report = backlog_report(read_export_lines(spark, folder), scope=["file_id"],
                             order_by=["line_no"], detail_columns=DETAIL_COLUMNS,
-                            stage_dir=f"{out}/stage")
+                            stage_dir=out)
     return report.write(out)
 
 
 def fixed_layout_backlog_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The batch layout: quotes kept in payment text, known-days grid with totals and flags."""
+    """The batch layout: quotes kept in payment text, known-days grid with totals and flags.
+
+    Writes the summary grid; the kept-line details are written while staging.
+    """
     config = DEFAULT.with_(quotes_as_space=False)
     out = run_folder(spark, "fixed_layout_backlog_report")
     report = backlog_report(read_export_lines(spark, folder), None, config,
-                            detail_columns=DETAIL_COLUMNS, stage_dir=f"{out}/stage")
+                            detail_columns=DETAIL_COLUMNS, stage_dir=out)
     path = write_table(report.summary, f"{out}/summary")
-    write_table(report.details, f"{out}/details", sort_by=["row_id"])
     return spark.read.schema(report.summary.schema).parquet(path)
 
 
@@ -91,7 +93,7 @@ def summary_table_write(spark: SparkSession, folder: str) -> DataFrame:
     scoped = _account_scoped_lines(spark, folder, ALL_ACCOUNTS).withColumnRenamed("account", "scope")
     out = run_folder(spark, "summary_table_write")
     report = backlog_report(scoped, scope=["scope"], detail_columns=DETAIL_COLUMNS,
-                            stage_dir=f"{out}/stage")
+                            stage_dir=out)
     path = f"{out}/summary"
     write_summary_table(report.summary, path)
     return read_summary_table(spark, path)
@@ -126,7 +128,7 @@ def mixed_export_backlog_report(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "mixed_export_backlog_report")
     lines, skipped = scan_exports_lines(spark, folder, f"{out}/workbooks")
     report = backlog_report(lines, None, fields=CONFORMED_FIELDS,
-                            order_by=["file_id", "line_no"], stage_dir=f"{out}/stage")
+                            order_by=["file_id", "line_no"], stage_dir=out)
     write_table(skipped, f"{out}/skipped_files")
     return report.write(out)
 
@@ -138,7 +140,7 @@ def workbook_backlog_report(spark: SparkSession, folder: str) -> DataFrame:
     kinds = read_table(spark, folder, "export_files").where(file_kind("file_name") == "workbook")
     books = lines.join(kinds.select("file_id"), "file_id", "left_semi")
     report = backlog_report(books, None, fields=CONFORMED_FIELDS, scope=["file_id"],
-                            order_by=["line_no"], stage_dir=f"{out}/stage")
+                            order_by=["line_no"], stage_dir=out)
     write_table(skipped.where(F.col("reason") != "unreadable"), f"{out}/unmapped_files")
     return report.write(out)
 
@@ -146,7 +148,7 @@ def workbook_backlog_report(spark: SparkSession, folder: str) -> DataFrame:
 def _request_plan(spark: SparkSession, folder: str, out: str):
     lines, skipped = scan_exports_lines(spark, folder, f"{out}/workbooks")
     requests = read_table(spark, folder, "report_requests")
-    return requests, rq.run_reports(lines, requests, stage_dir=f"{out}/stage"), skipped
+    return requests, rq.run_reports(lines, requests, stage_dir=out), skipped
 
 
 def report_request_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,15 +59,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write a (small, reused) intermediate result and continue from the written table.
+def stage(df: DataFrame, path: str, partition_by: list[str] | None = None,
+          sort_by: list[str] | None = None) -> DataFrame:
+    """Write an intermediate result that is read more than once, and continue from the table.
 
     This cuts the lineage: later steps read the table instead of re-planning and
     recomputing everything behind it, and a lost executor cannot take the result
     with it.
     """
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    write_table(df, path, partition_by, sort_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def append_snapshot(df: DataFrame, path: str, run_id: str, partition_by: list[str]) -> str:
