@@ -45,12 +45,23 @@ def table_folder(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/tables/{name}"
 
 
+def _spread(df: DataFrame, partition_by: list[str], sort_by: list[str] | None) -> DataFrame:
+    """Sort each task's rows by the partition columns, then the order columns.
+
+    No shuffle: every task writes one sorted file per partition value it holds.
+    A value holding a large share of the rows stays spread over the tasks that
+    read it, instead of being funnelled into one task by a repartition.
+    """
+    keys = [*partition_by, *[c for c in (sort_by or []) if c not in partition_by]]
+    return df.sortWithinPartitions(*keys)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 sort_by: list[str] | None = None) -> str:
     """Write a new Parquet table; fails rather than replacing an existing one."""
     if partition_by:
-        df = df.repartition(*partition_by)
-    if sort_by:
+        df = _spread(df, partition_by, sort_by)
+    elif sort_by:
         df = df.sortWithinPartitions(*sort_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
@@ -73,7 +84,7 @@ def stage(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 def append_snapshot(df: DataFrame, path: str, run_id: str, partition_by: list[str]) -> str:
     """Append ``df`` as run ``run_id`` of a table partitioned by ``partition_by``."""
-    (df.withColumn("run_id", F.lit(run_id)).repartition(*partition_by)
+    (_spread(df.withColumn("run_id", F.lit(run_id)), partition_by, None)
      .write.mode("append").partitionBy(*partition_by, "run_id").parquet(path))
     return path
 
