@@ -64,6 +64,19 @@ def flag_lines(df: DataFrame, fields: dict | None = None,
         "excluded", (F.col("status_norm") == F.lit(config.excluded_status)) & ~F.col("is_cod"))
 
 
+def where_derived(df: DataFrame, condition) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, a test on expensive derived columns.
+
+    A plain ``where`` is pushed below the projection that derives the columns,
+    with their whole expressions copied into the filter, so they would be
+    computed twice per row. Selecting through a one-element array keeps the
+    test above the projection and each derived value is computed once.
+    """
+    cols = df.columns
+    rows = F.filter(F.array(F.struct(*[F.col(f"`{c}`") for c in cols])), lambda r: condition(r))
+    return df.select(F.inline(rows)).select(*cols)
+
+
 def kept_lines(flagged: DataFrame) -> DataFrame:
     """Lines that survive the payment rule."""
     return flagged.where(~F.col("excluded"))

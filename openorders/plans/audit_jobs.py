@@ -15,7 +15,7 @@ from openorders.functions.dates import day_of_key, is_real_day
 from openorders.functions.text import WS_CLASS, clean_text, shape_of
 from openorders.operators import grid
 from openorders.operators.accounts import belongs_to_any, with_scopes
-from openorders.operators.lines import flag_lines, kept_lines
+from openorders.operators.lines import flag_lines, kept_lines, where_derived
 from openorders.operators.orders import first_line_per_order, funnel_metrics
 from openorders.plans.report_jobs import backlog_by_account
 from openorders.sources.sinks import run_folder, write_table
@@ -51,8 +51,8 @@ def bad_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     ]
     reasons = F.filter(F.array(*[F.when(c, F.lit(r)) for r, c in checks]),
                        lambda x: x.isNotNull())
-    out = (lines.select("row_id", "file_id", reasons.alias("reasons"))
-           .where(F.size("reasons") > 0))
+    out = where_derived(lines.select("row_id", "file_id", reasons.alias("reasons")),
+                        lambda r: F.size(r["reasons"]) > 0)
     path = write_table(out, f"{run_folder(spark, 'bad_line_quarantine')}/quarantine")
     return spark.read.schema(out.schema).parquet(path)
 
@@ -67,8 +67,8 @@ def date_format_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def unparsed_date_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct date texts that no day layout accepts."""
-    lines = _flagged(spark, folder)
-    bad = lines.where((F.col("day_key") != UNKNOWN_DATE) & ~is_real_day("day_key"))
+    lines = _flagged(spark, folder).select("row_id", "day_key")
+    bad = where_derived(lines, lambda r: (r["day_key"] != UNKNOWN_DATE) & ~is_real_day(r["day_key"]))
     return bad.groupBy(F.col("day_key").alias("value")).agg(
         F.count(F.lit(1)).alias("line_count"), F.min("row_id").alias("first_row_id"))
 
@@ -148,10 +148,11 @@ def shared_order_numbers(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_lines(spark: SparkSession, folder: str, threshold_days: int = 14) -> DataFrame:
     """Lines dated more than ``threshold_days`` before their file's export day."""
-    lines = _flagged(spark, folder).withColumn("_day", day_of_key("day_key"))
+    lines = (_flagged(spark, folder).select("row_id", "file_id", "day_key")
+             .withColumn("_day", day_of_key("day_key")))
     files = read_table(spark, folder, "export_files").select(
         "file_id", F.to_date("exported_at").alias("export_day"))
-    joined = lines.where(F.col("_day").isNotNull()).join(files, "file_id")
+    joined = where_derived(lines, lambda r: r["_day"].isNotNull()).join(files, "file_id")
     late = joined.withColumn("days_late", F.datediff("export_day", "_day").cast("int"))
     return (late.where(F.col("days_late") > threshold_days)
             .select("row_id", "file_id", "day_key", "export_day", "days_late"))
