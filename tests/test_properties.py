@@ -53,3 +53,12 @@ def test_exclusion_is_idempotent_and_a_subset(spark, sf001):
     again = kept_lines(flag_lines(kept)).select(*lines.columns)
     assert kept.count() == again.count()
     assert kept.join(lines, "row_id", "left_anti").count() == 0
+
+
+def test_where_derived_equals_where(spark, sf001):
+    from openorders.operators.lines import where_derived
+    lines = flag_lines(read_export_lines(spark, sf001)).select("row_id", "day_key")
+    a = where_derived(lines, lambda r: r["day_key"] == UNKNOWN_DATE)
+    b = lines.where(F.col("day_key") == UNKNOWN_DATE)
+    assert sorted(a.collect()) == sorted(b.collect())
+    assert a.columns == lines.columns
