@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from openorders.config import DEFAULT, ReportConfig
 from openorders.operators import grid
-from openorders.operators.lines import CONFORMED_FIELDS
-from openorders.plans.report import BacklogReport, backlog_report
+from openorders.operators.lines import CONFORMED_FIELDS, flag_lines, kept_lines
+from openorders.operators.orders import first_line_per_order, funnel_metrics, store_day_counts
+from openorders.plans.report import CELL_COLUMNS, BacklogReport, backlog_report
+from openorders.sources.sinks import stage
 
 RUN_KEY = ("file_id", "run_account")
 
@@ -43,13 +45,25 @@ def run_reports(lines: DataFrame, requests: DataFrame, config: ReportConfig = DE
     """One backlog report per distinct (file_id, run_account) of the requests.
 
     ``lines`` is a conformed line table (see sources.exports.scan_exports). A
-    run with a null account takes every line of its file.
+    run with a null account takes every line of its file. With ``stage_dir``
+    the lines are flagged once, before they are joined to the runs: only the
+    columns the runs need are written, so a line requested under several
+    accounts is flagged and stored once.
     """
     runs = requests.select("file_id", F.upper("account").alias("run_account")).distinct()
-    joined = lines.join(runs, "file_id")
     belongs = F.col("run_account").isNull() | F.upper(F.col("account")).contains(F.col("run_account"))
-    return backlog_report(joined.where(F.coalesce(belongs, F.lit(False))), None, config,
-                          CONFORMED_FIELDS, RUN_KEY, ("line_no",), stage_dir=stage_dir)
+    if stage_dir is None:
+        joined = lines.join(runs, "file_id").where(F.coalesce(belongs, F.lit(False)))
+        return backlog_report(joined, None, config, CONFORMED_FIELDS, RUN_KEY, ("line_no",))
+    flagged = flag_lines(lines, CONFORMED_FIELDS, config).select(
+        "file_id", "line_no", "account", "order_key", "store", "day_key", "excluded")
+    flagged = stage(flagged, f"{stage_dir}/flagged_lines")
+    joined = flagged.join(runs, "file_id").where(F.coalesce(belongs, F.lit(False)))
+    first = first_line_per_order(kept_lines(joined), RUN_KEY, ("line_no",))
+    counts = stage(store_day_counts(first, RUN_KEY), f"{stage_dir}/counts")
+    cells = grid.overdue_vs_latest(counts, RUN_KEY).select(*RUN_KEY, *CELL_COLUMNS)
+    return BacklogReport(RUN_KEY, cells, grid.summary_grid(counts, RUN_KEY),
+                         kept_lines(joined), funnel_metrics(joined, RUN_KEY))
 
 
 def request_cells(requests: DataFrame, report: BacklogReport) -> DataFrame:
