@@ -19,7 +19,10 @@ def test_query_matches_reference_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["store_day_counts", "funnel_metrics", "backlog_by_account",
-                                  "conform_columns", "scan_exports", "current_order_lines_upsert"])
+                                  "conform_columns", "scan_exports", "current_order_lines_upsert",
+                                  "bad_line_quarantine", "report_request_batch", "detail_rows",
+                                  "payment_status_transitions", "shared_order_numbers",
+                                  "duplicate_line_audit", "mixed_line_orders"])
 def test_odd_tables_match_reference_sql(spark, name):
     """The small copy with nulls, repeated rows and repeated keys."""
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
