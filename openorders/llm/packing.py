@@ -14,7 +14,7 @@ import os
 import re
 import zlib
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -37,7 +37,7 @@ GRID = 32
 PLAN_TOKENS = 1 << 20
 
 #: Remembered words; the memory is emptied when it is full.
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 800_000
 
 #: Characters for which lower-casing and splitting into words need no more than these patterns.
 _OTHER = re.compile(r"[^\t-\r -~À-ÖØ-öø-ÿ]|<\|")
@@ -62,37 +62,42 @@ class WordTokenizer:
         self.sentence_ends = np.array([i for t, i in vocabulary.items()
                                        if t in {f"{c}{suffix or ''}" for c in (".", "!", "?", "...")}])
         self.by_word = bool(suffix)
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode the words not yet known, many at once, and split the ids at word ends."""
-        if len(self.known) > WORDS_KEPT:
-            self.known.clear()
-        listed = list(words - self.known.keys())
-        for start in range(0, len(listed), 1000):
-            part = listed[start:start + 1000]
-            ids = np.array(self._encode(" ".join(part)), "<u4")
+        self.words: dict[str, bytes] = {}
+        self.chunks: dict[str, bytes] = {}
+
+    def _encode(self, text: str) -> np.ndarray:
+        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return np.array(found, "<u4")
+
+    def _learn_words(self, words: list[str]) -> None:
+        """Encode new words, many at once, and split the ids where words end."""
+        for start in range(0, len(words), 1000):
+            part = words[start:start + 1000]
+            ids = self._encode(" ".join(part))
             ends = (np.flatnonzero(self.is_end[ids]) + 1).tolist()
             if len(ends) != len(part):
                 raise ValueError("this tokenizer does not mark each word's end")
-            self.known.update((w, ids[a:b].tobytes()) for w, a, b in zip(part, [0, *ends], ends))
+            self.words.update((w, ids[a:b].tobytes()) for w, a, b in zip(part, [0, *ends], ends))
 
-    def _encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _learn(self, chunks: list[str]) -> None:
+        """Remember the ids of new stretches between white space; most are one or two words."""
+        split = [_WORD.findall(c.lower()) for c in chunks]
+        self._learn_words([w for w in set().union(*split) if w not in self.words])
+        self.chunks.update((c, b"".join([self.words[w] for w in words])) for c, words in zip(chunks, split))
 
-    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, without special tokens."""
-        for text in texts:
-            if not self.by_word or _OTHER.search(text):
-                yield np.array(self._encode(text), "<u4")
-                continue
-            words = _WORD.findall(text.lower())
-            try:
-                found = b"".join(map(self.known.__getitem__, words))
-            except KeyError:
-                self._learn(set(words))
-                found = b"".join(map(self.known.__getitem__, words))
-            yield np.frombuffer(found, "<u4")
+        for start in range(0, len(texts), 256):
+            for kept in (self.words, self.chunks):
+                if len(kept) > WORDS_KEPT:
+                    kept.clear()
+            part = texts[start:start + 256]
+            split = [t.split() if self.by_word and not _OTHER.search(t) else None for t in part]
+            if new := [c for c in set().union(*filter(None, split)) if c not in self.chunks]:
+                self._learn(new)
+            for text, chunks in zip(part, split):
+                yield self._encode(text) if chunks is None else np.frombuffer(
+                    b"".join(map(self.chunks.__getitem__, chunks)), "<u4")
 
 
 def plan_cuts(positions: np.ndarray, penalties: np.ndarray, length: int = LENGTH) -> np.ndarray:
@@ -204,7 +209,7 @@ def packed_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         packer = Packer(tokenizer.sentence_ends, length, TaskContext.get().partitionId() << 32)
         closing = np.array([end_of_document], "<u4")
         for batch in batches:
-            texts = (t or "" for t in batch.column("text").to_pylist())
+            texts = [t or "" for t in batch.column("text").to_pylist()]
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(texts)):
                 yield from packer.add(doc_id, np.concatenate([ids, closing]))
         yield packer.close()
@@ -215,6 +220,7 @@ def packed_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
 @lru_cache(maxsize=1)
 def _tokenizer(path: str) -> WordTokenizer:
     """One tokenizer per Python worker, so that later tasks find its words known."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core
     return WordTokenizer(path)
 
 
