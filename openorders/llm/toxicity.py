@@ -48,7 +48,7 @@ THRESHOLD = 0.7
 HELD_OUT_REMAINDER = 1
 
 _FOREIGN = re.compile("[Ͱ-ԯ]")
-_DISGUISED = re.compile(r"\w*(?:[^\W\d_][\d@$]|[\d@$][^\W\d_])[\w@$]*")
+_DISGUISED = re.compile(r"[\d@$](?:(?<=[^\W\d_].)|(?=[^\W\d_]))")  # beside a letter
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -158,21 +158,27 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, folder: str,
                    .withColumn("half", F.pmod(F.xxhash64("words"), F.lit(2)).cast("int")),
                    f"{folder}/sample")
 
-    def count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter[tuple[str, int, int]] = Counter()
-        for pdf in batches:
-            for folded, toxic, half in zip(pdf["folded"], pdf["toxic"], pdf["half"]):
-                counts.update((term, toxic, half) for term in term_candidates(folded))
-            if len(counts) > 1_000_000:
-                yield _term_rows(counts)
-                counts.clear()
-        yield _term_rows(counts)
-
-    per = [F.sum(F.when((F.col("toxic") == t) & (F.col("half") == h), F.col("n")).otherwise(0)).alias(f"n{t}{h}")
-           for t in (1, 0) for h in (0, 1)]
-    counted = (sample.mapInPandas(count_terms, "term string, toxic int, half int, n long")
-               .groupBy("term").agg(*per).where("n10 + n11 >= 3 AND n10 + n11 > (n00 + n01) / 4"))
-    counts = [tuple(r) for r in counted.toLocalIterator()]
+    def counted(toxic: int, wanted: frozenset[str] | None) -> DataFrame:
+        """Documents of a kind with each term, per half: ``term, h0, h1``."""
+        wanted = spark.sparkContext.broadcast(wanted)
+
+        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            halves = [Counter(), Counter()]
+            for pdf in batches:
+                for folded, half in zip(pdf["folded"], pdf["half"]):
+                    terms = term_candidates(folded)
+                    halves[half].update(terms if wanted.value is None else terms & wanted.value)
+            for half, counts in enumerate(halves):
+                yield pd.DataFrame({"term": list(counts), "n": list(counts.values())}).assign(half=half)\
+                    .astype({"term": object, "n": "int64"})[["term", "half", "n"]]
+
+        per = [F.sum(F.when(F.col("half") == h, F.col("n")).otherwise(0)).alias(f"h{h}") for h in (0, 1)]
+        return (sample.where(F.col("toxic") == toxic).select("folded", "half")
+                .mapInPandas(count, "term string, half int, n long").groupBy("term").agg(*per))
+
+    in_toxic = {r.term: (r.h0, r.h1) for r in counted(1, None).where("h0 + h1 >= 3").toLocalIterator()}
+    in_clean = {r.term: (r.h0, r.h1) for r in counted(0, frozenset(in_toxic)).toLocalIterator()}
+    counts = [(t, *n, *in_clean.get(t, (0, 0))) for t, n in in_toxic.items()]
     sizes = {(r.toxic, r.half): r.n for r in sample.groupBy("toxic", "half").agg(F.count("*").alias("n")).collect()}
     size = lambda toxic, *halves: sum(sizes.get((toxic, h), 0) for h in halves)
     halves = [choose_terms([(c[0], c[1 + h], c[3 + h]) for c in counts], size(1, h), size(0, h)) for h in (0, 1)]
@@ -189,11 +195,6 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, folder: str,
     return Lexicon(terms, fit_logistic(measured[:, :2], measured[:, 2]))
 
 
-def _term_rows(counts: Counter) -> pd.DataFrame:
-    rows = [(term, toxic, half, n) for (term, toxic, half), n in counts.items()]
-    return pd.DataFrame(rows, columns=["term", "toxic", "half", "n"])
-
-
 def toxicity_score(spark: SparkSession, lexicon: Lexicon, text_col: str = "text"):
     """The probability, 0 to 1, that a text is toxic, as a column. Null counts as empty."""
     model = spark.sparkContext.broadcast((lexicon_automaton(lexicon.terms), lexicon.coefficients))
