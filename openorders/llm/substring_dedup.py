@@ -44,12 +44,21 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
 
 
 def rolling(hashes: np.ndarray, size: int) -> np.ndarray:
-    """One hash for every ``size`` consecutive words."""
-    mixed = np.zeros(len(hashes) - size + 1, np.uint64)
-    for k in range(size):
-        mixed = (mixed ^ hashes[k:len(hashes) - size + 1 + k]) * _MIX
-        mixed ^= mixed >> np.uint64(31)
-    return mixed
+    """One hash for every ``size`` consecutive words, joined from hashes of 1, 2, 4, ... words."""
+    def join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        mixed = (left[:len(right)] * _MIX) ^ right
+        mixed *= _MIX
+        return mixed ^ (mixed >> np.uint64(31))
+
+    block, width, done, joined = hashes, 1, 0, None
+    while width <= size:
+        if size & width:
+            joined = block if joined is None else join(joined, block[done:])
+            done += width
+        if 2 * width <= size:
+            block = join(block, block[width:])
+        width *= 2
+    return joined[:len(hashes) - size + 1]
 
 
 def minimisers(hashes: np.ndarray, window: int, group: int) -> np.ndarray:
@@ -69,17 +78,14 @@ def earlier_elsewhere(runs: list[tuple[int, int, bytes]], window: int) -> Iterat
     bring equal windows together in document order; the words themselves then decide.
     """
     runs = sorted(set(runs))  # a repeated row is no repeat of itself
-    starts, hashes, owner = [], [], []
-    for number, (_, _, packed) in enumerate(runs):
-        words = packed.split(b" ")
-        rolled = rolling(word_hashes(words), window)
-        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        offsets = np.r_[0, np.cumsum(sizes)]
-        starts.append(np.c_[offsets[:len(rolled)], offsets[window:window + len(rolled)] - 1,
-                            np.arange(len(rolled))])
-        hashes.append(rolled)
-        owner.append(np.full(len(rolled), number))
-    hashes, starts, owner = np.concatenate(hashes), np.concatenate(starts), np.concatenate(owner)
+    line = b" ".join([packed for _, _, packed in runs])
+    words = line.split(b" ")
+    sizes = np.fromiter((packed.count(b" ") + 1 for _, _, packed in runs), np.int64, len(runs))
+    owner = np.repeat(np.arange(len(runs)), sizes)
+    position = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    offsets = np.r_[0, np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)]
+    whole = np.flatnonzero(position <= sizes[owner] - window)  # windows within one packed string
+    hashes = rolling(word_hashes(words), window)[whole]
     order = np.argsort(hashes, kind="stable")  # stable: by document, then position
     same = np.r_[False, hashes[order[1:]] == hashes[order[:-1]]]
     heads: dict[bytes, None] = {}
@@ -87,21 +93,20 @@ def earlier_elsewhere(runs: list[tuple[int, int, bytes]], window: int) -> Iterat
     for at in np.flatnonzero(same | np.r_[same[1:], False]).tolist():
         if not same[at]:
             heads = {}
-        k = int(order[at])
-        begin, end, position = starts[k].tolist()
-        text = runs[owner[k]][2][begin:end]
+        k = whole[order[at]]
+        text = line[offsets[k]:offsets[k + window] - 1]
         if text in heads:
-            found.append((int(owner[k]), position))
+            found.append((int(owner[k]), int(position[k])))
         heads[text] = None
     found.sort()
     held: list[int] | None = None
-    for number, position in found:
-        if held and held[0] == number and position <= held[2] + window:
-            held[2] = position
+    for number, place in found:
+        if held and held[0] == number and place <= held[2] + window:
+            held[2] = place
             continue
         if held:
             yield runs[held[0]][0], runs[held[0]][1] + held[1], runs[held[0]][1] + held[2] + window - 1
-        held = [number, position, position]
+        held = [number, place, place]
     if held:
         yield runs[held[0]][0], runs[held[0]][1] + held[1], runs[held[0]][1] + held[2] + window - 1
 
@@ -129,7 +134,7 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW_WORDS, group: int = GR
     only the earliest is sent, since the others are known to be repeats, so a passage that
     very many documents share reaches its bucket once per block.
     """
-    buckets = 8 * docs.rdd.getNumPartitions()
+    buckets = 8 * max(1, docs.rdd.getNumPartitions())
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first: dict[bytes, tuple[int, int]] = {}
