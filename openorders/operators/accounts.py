@@ -4,11 +4,9 @@ A line belongs to account ``A`` when its upper-cased account text contains ``A``
 anywhere, so ``th-kxr01`` and ``KXR01 `` both belong to ``KXR01`` and a line can
 belong to several accounts.
 
-The code list normally comes from the recipients table, which is small and fixed.
-While it is under ``INLINE_CODE_LIMIT`` codes the test is a native array
-expression evaluated inside the scan stage. Beyond that the codes are matched by
-an equi-join on substrings of the distinct account texts, which needs no
-broadcast and stays exact for any number of codes.
+The codes come from the recipients table, which has one row per account and does
+not grow with the exports. They are gathered into one array by a scalar subquery
+and matched inside the scan stage. Blank codes belong to no account.
 """
 
 from __future__ import annotations
@@ -16,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-INLINE_CODE_LIMIT = 512
-
 
 def resolve_account_column(columns, candidates) -> str | None:
     """Leftmost column whose trimmed, lower-cased name is an account candidate."""
@@ -27,16 +23,6 @@ def resolve_account_column(columns, candidates) -> str | None:
     return None
 
 
-def code_list(codes: DataFrame, column: str = "account") -> list[str] | None:
-    """The distinct upper-cased codes, or None when there are too many to inline."""
-    distinct = (codes.select(F.upper(F.col(column)).alias("code"))
-                .where(F.col("code").isNotNull() & (F.col("code") != "")).distinct())
-    rows = distinct.limit(INLINE_CODE_LIMIT + 1).collect()
-    if len(rows) > INLINE_CODE_LIMIT:
-        return None
-    return sorted(r["code"] for r in rows)
-
-
 def filter_account(lines: DataFrame, account: str | None, account_col: str) -> DataFrame:
     """Lines whose upper-cased account text contains the requested code; all when None."""
     if account is None:
@@ -44,22 +30,13 @@ def filter_account(lines: DataFrame, account: str | None, account_col: str) -> D
     return lines.where(F.upper(F.col(account_col)).contains(account.upper()))
 
 
-def _matching_codes(text, codes: list[str]):
-    arr = F.array(*[F.lit(c) for c in codes]) if codes else F.array().cast("array<string>")
-    return F.filter(arr, lambda c: text.contains(c))
-
-
-def _substring_matches(texts: DataFrame, codes: DataFrame) -> DataFrame:
-    """(acct_text, scope) for every code contained in a distinct account text."""
-    codes = (codes.select(F.upper(F.col("account")).alias("scope")).distinct()
-             .withColumn("k", F.length("scope")))
-    lengths = codes.select("k").distinct()
-    pieces = (texts.join(F.broadcast(lengths), F.length("acct_text") >= F.col("k"))
-              .withColumn("i", F.explode(F.sequence(F.lit(1),
-                                                     F.length("acct_text") - F.col("k") + 1)))
-              .select("acct_text", "k", F.substring("acct_text", F.col("i"), F.col("k"))
-                      .alias("scope")))
-    return pieces.join(codes, ["scope", "k"]).select("acct_text", "scope").distinct()
+def _with_matching_codes(lines: DataFrame, codes: DataFrame, account_col: str) -> DataFrame:
+    """Adds ``_scopes``: the codes contained in the line's account text, in order."""
+    code = F.upper("account")
+    listed = codes.where(code != "").agg(F.array_sort(F.collect_set(code)).alias("codes"))
+    text = F.upper(F.coalesce(F.col(account_col), F.lit("")))
+    return (lines.withColumn("_codes", listed.scalar())
+            .withColumn("_scopes", F.filter("_codes", lambda c: text.contains(c))).drop("_codes"))
 
 
 def with_scopes(lines: DataFrame, codes: DataFrame, account_col: str,
@@ -69,30 +46,14 @@ def with_scopes(lines: DataFrame, codes: DataFrame, account_col: str,
     With ``all_label`` every line also appears once under that label, which gives
     'all accounts' and per-account figures from one pass over the lines.
     """
-    text = F.upper(F.col(account_col))
-    inline = code_list(codes)
-    if inline is not None:
-        scopes = _matching_codes(F.coalesce(text, F.lit("")), inline)
-        if all_label is not None:
-            scopes = F.concat(F.array(F.lit(all_label)), scopes)
-        return lines.withColumn("scope", F.explode(scopes))
-    tagged = lines.withColumn("acct_text", F.coalesce(text, F.lit("")))
-    mapping = _substring_matches(tagged.select("acct_text").distinct(), codes)
-    scoped = tagged.join(mapping, "acct_text").drop("acct_text")
+    scopes = F.col("_scopes")
     if all_label is not None:
-        scoped = scoped.unionByName(tagged.drop("acct_text").withColumn("scope", F.lit(all_label)))
-    return scoped
+        scopes = F.concat(F.array(F.lit(all_label)), scopes)
+    return (_with_matching_codes(lines, codes, account_col)
+            .withColumn("scope", F.explode(scopes)).drop("_scopes"))
 
 
 def belongs_to_any(lines: DataFrame, codes: DataFrame, account_col: str) -> DataFrame:
     """Adds ``has_account``: the line's account text contains at least one code."""
-    text = F.upper(F.coalesce(F.col(account_col), F.lit("")))
-    inline = code_list(codes)
-    if inline is not None:
-        return lines.withColumn("has_account", F.size(_matching_codes(text, inline)) > 0)
-    tagged = lines.withColumn("acct_text", text)
-    hits = (_substring_matches(tagged.select("acct_text").distinct(), codes)
-            .select("acct_text").distinct().withColumn("has_account", F.lit(True)))
-    return (tagged.join(hits, "acct_text", "left")
-            .withColumn("has_account", F.coalesce("has_account", F.lit(False)))
-            .drop("acct_text"))
+    return (_with_matching_codes(lines, codes, account_col)
+            .withColumn("has_account", F.size("_scopes") > 0).drop("_scopes"))

@@ -105,7 +105,13 @@ def _totals(cells: DataFrame, scope: Sequence[str], value: Column) -> DataFrame:
                 (F.grouping("store") * 2 + F.grouping("day_key")).alias("_gid")))
     level = (F.when(F.col("_gid") == 1, "store_total").when(F.col("_gid") == 2, "day_total")
              .otherwise("grand_total"))
-    return agg.select(*keys, level.alias("level"), "store", "day_key", "order_count")
+    totals = agg.select(*keys, level.alias("level"), "store", "day_key", "order_count")
+    if keys:
+        return totals
+    none = F.lit(None).cast("string")  # a plain aggregate has its one row on empty input too
+    grand = cells.agg(F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias("order_count")).select(
+        F.lit("grand_total").alias("level"), none.alias("store"), none.alias("day_key"), "order_count")
+    return totals.where("level <> 'grand_total'").unionByName(grand)
 
 
 def totals_all_days(cells: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -48,7 +48,7 @@ def funnel_metrics(flagged: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
                  F.sum(F.col("lines") - F.col("excluded_lines")).alias("kept_lines"),
                  F.count_if(F.col("lines") > F.col("excluded_lines")).alias("unique_orders"))
             .select(*scope,
-                    F.col("original_lines").cast("bigint").alias("original_lines"),
-                    F.col("excluded_lines").cast("bigint").alias("excluded_lines"),
-                    F.col("kept_lines").cast("bigint").alias("kept_lines"),
-                    F.col("unique_orders").cast("bigint").alias("unique_orders")))
+                    F.coalesce(F.col("original_lines"), F.lit(0)).cast("bigint").alias("original_lines"),
+                    F.coalesce(F.col("excluded_lines"), F.lit(0)).cast("bigint").alias("excluded_lines"),
+                    F.coalesce(F.col("kept_lines"), F.lit(0)).cast("bigint").alias("kept_lines"),
+                    F.coalesce(F.col("unique_orders"), F.lit(0)).cast("bigint").alias("unique_orders")))

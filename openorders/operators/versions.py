@@ -68,7 +68,9 @@ def status_transitions(versioned: DataFrame) -> DataFrame:
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # a damaged table must not pass for a new one
+            raise
         return None
 
 
@@ -109,6 +111,7 @@ def upsert_files(spark: SparkSession, target: str, versioned: DataFrame) -> Data
         current = read_current(spark, target)
         if current is not None:
             return current.select(*STATE_COLUMNS)
+        return latest_versions(pending).select(*STATE_COLUMNS)
     rows = pending.select("order_id", *VERSION_ORDER, "row_id", *VERSION_FIELDS,
                           F.lit(1).cast("bigint").alias("versions"))
     current = read_current(spark, target)

@@ -235,7 +235,7 @@ def approx_unique_orders_by_store_day(spark: SparkSession, folder: str) -> DataF
     """HyperLogLog estimate of distinct kept orders per store and line day."""
     kept = kept_lines(_flagged(spark, folder))
     return kept.groupBy("store", "day_key").agg(
-        F.approx_count_distinct("order_key", 0.01).cast("double").alias("approx_orders"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("order_key"), 14)).cast("double").alias("approx_orders"))
 
 
 def approx_distinct_orders_by_account(spark: SparkSession, folder: str) -> DataFrame:

@@ -223,19 +223,3 @@ def mixed_line_orders(spark: SparkSession, folder: str) -> DataFrame:
             .select(F.col("order_key").alias("order_number"), "store_count", "day_count",
                     F.col("first.store").alias("first_store"),
                     F.col("first.day_key").alias("first_day_key")))
-
-
-def lenient_date_guess(spark: SparkSession, folder: str) -> DataFrame:
-    """Day keys by the open-ended date guesser next to the fixed layout list.
-
-    The guesser runs once per distinct cleaned date text; lines are joined back
-    to their guess, so Python work grows with distinct texts, not with lines.
-    """
-    from openorders.functions.lenient import lenient_day_key
-    lines = with_day_key(export_lines(spark, folder), "ordered_date").select(
-        "row_id", clean_text("ordered_date").alias("date_clean"), "day_key")
-    texts = lines.select("date_clean").distinct()
-    guesses = texts.select("date_clean", lenient_day_key("date_clean").alias("lenient_day_key"))
-    joined = lines.join(guesses, "date_clean")
-    return joined.select("row_id", "day_key", "lenient_day_key",
-                         (F.col("day_key") == F.col("lenient_day_key")).alias("agrees"))

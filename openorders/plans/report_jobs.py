@@ -8,6 +8,7 @@ DataFrame.
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,8 @@ def backlog_report_job(spark: SparkSession, folder: str, account: str | None = "
     and, when the account has recipients, one delivery manifest row.
     """
     out = out or run_folder(spark, "backlog_report")
+    if account is not None and "merchant_id" not in read_table(spark, folder, "export_lines").columns:
+        raise ValueError("export_lines has no account column merchant_id to choose an account by")
     report = backlog_report(read_export_lines(spark, folder), account,
                             detail_columns=DETAIL_COLUMNS, stage_dir=out)
     cells = report.write(out)
@@ -63,7 +66,10 @@ def backlog_by_account(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "backlog_by_account")
     report = backlog_report(_account_scoped_lines(spark, folder), scope=["account"],
                             detail_columns=DETAIL_COLUMNS, stage_dir=out)
-    return report.write(out)
+    counts = [c for c in report.metrics.columns if c != "account"]
+    metrics = (_account_codes(spark, folder).join(report.metrics, "account", "left")
+               .na.fill(0, counts).select(*report.metrics.columns))
+    return replace(report, metrics=metrics).write(out)
 
 
 def backlog_per_export_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,26 +94,36 @@ def fixed_layout_backlog_report(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(report.summary.schema).parquet(path)
 
 
-def summary_table_write(spark: SparkSession, folder: str) -> DataFrame:
-    """Known-days summary per account and for all accounts, written and read back."""
+def summary_table_write(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Known-days summary per account and for all accounts, written and read back.
+
+    A ``target`` folder keeps the table between runs; each run then replaces the summary of
+    every account, also of one that has no lines any more.
+    """
     scoped = _account_scoped_lines(spark, folder, ALL_ACCOUNTS).withColumnRenamed("account", "scope")
     out = run_folder(spark, "summary_table_write")
-    report = backlog_report(scoped, scope=["scope"], detail_columns=DETAIL_COLUMNS,
-                            stage_dir=out)
-    path = f"{out}/summary"
-    write_summary_table(report.summary, path)
+    report = backlog_report(scoped, scope=["scope"], detail_columns=("row_id",), stage_dir=out)
+    scopes = _account_codes(spark, folder).unionAll(spark.range(1).select(F.lit(ALL_ACCOUNTS)))
+    path = target or f"{out}/summary"
+    write_summary_table(report.summary, path, scopes=scopes.toDF("scope"))
     return read_summary_table(spark, path)
 
 
-def write_summary_table(summary: DataFrame, path: str, run_id: str | None = None) -> str:
-    """Append a summary snapshot partitioned by scope; it replaces those scopes' earlier rows."""
-    return append_snapshot(summary, path, run_id or new_run_id(), ["scope"])
+def _account_codes(spark: SparkSession, folder: str) -> DataFrame:
+    code = F.upper("account")
+    return read_table(spark, folder, "recipients").where(code != "").select(code.alias("account")).distinct()
+
+
+def write_summary_table(summary: DataFrame, path: str, run_id: str | None = None,
+                        scopes: DataFrame | None = None) -> str:
+    """Append a summary snapshot; it replaces earlier rows of ``scopes``, by default its own."""
+    return append_snapshot(summary, path, run_id or new_run_id(), ["scope"], scopes)
 
 
 def read_summary_table(spark: SparkSession, path: str) -> DataFrame:
     """Each scope's latest summary rows."""
-    df = read_latest_snapshot(spark, path, ["scope"])
-    return df.select("scope", "level", "store", "day_key", "order_count", "overdue")
+    columns = "scope string, level string, store string, day_key string, order_count bigint, overdue boolean"
+    return read_latest_snapshot(spark, path, ["scope"], columns).select(*[c.split()[0] for c in columns.split(", ")])
 
 
 def detail_table_write(spark: SparkSession, folder: str) -> DataFrame:

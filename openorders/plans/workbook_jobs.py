@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from openorders.operators import workbooks as wb
 from openorders.sources.exports import WorkbookPlan, file_kind, scan_exports, workbook_rows
+from openorders.sources.sinks import run_folder, stage, write_table
 from openorders.sources.tables import read_table
 
 
@@ -72,8 +73,14 @@ def scan_exports_lines(spark: SparkSession, folder: str,
 
 
 def scan_exports_job(spark: SparkSession, folder: str) -> DataFrame:
-    """All CSV and workbook exports of a folder as one conformed line table."""
-    return scan_exports_lines(spark, folder)[0]
+    """All CSV and workbook exports of a folder as one conformed line table.
+
+    Files that could not be read are written to the run folder, each with its reason.
+    """
+    out = run_folder(spark, "scan_exports")
+    lines, skipped = scan_exports_lines(spark, folder, f"{out}/workbooks")
+    write_table(skipped, f"{out}/skipped_files")
+    return lines
 
 
 def export_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,5 +98,6 @@ def export_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
               .otherwise(F.lit(0))).cast("bigint")
     status = (F.when(F.col("declared_rows").isNull(), "undeclared")
               .when(F.col("declared_rows") == F.col("actual_rows"), "match").otherwise("mismatch"))
-    return (joined.select("file_id", "kind", "declared_rows", actual.alias("actual_rows"))
-            .withColumn("status", status))
+    return stage(joined.select("file_id", "kind", "declared_rows", actual.alias("actual_rows"))
+                 .withColumn("status", status),
+                 f"{run_folder(spark, 'export_file_reconciliation')}/reconciliation")

@@ -40,11 +40,6 @@ def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{output_root(spark)}/{job}/runs/{run_id or new_run_id()}"
 
 
-def table_folder(spark: SparkSession, name: str) -> str:
-    """A long-lived table shared by runs (written append-only)."""
-    return f"{output_root(spark)}/tables/{name}"
-
-
 def _spread(df: DataFrame, partition_by: list[str], sort_by: list[str] | None) -> DataFrame:
     """Sort each task's rows by the partition columns, then the order columns.
 
@@ -82,17 +77,24 @@ def stage(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def append_snapshot(df: DataFrame, path: str, run_id: str, partition_by: list[str]) -> str:
-    """Append ``df`` as run ``run_id`` of a table partitioned by ``partition_by``."""
+def append_snapshot(df: DataFrame, path: str, run_id: str, partition_by: list[str],
+                    covered: DataFrame | None = None) -> str:
+    """Append ``df`` as run ``run_id`` of a table partitioned by ``partition_by``.
+
+    ``covered`` lists the keys that the run stands for, those without rows included; by
+    default the keys of ``df``. It is written last, so a broken run replaces nothing.
+    """
+    keys = (df if covered is None else covered).select(*partition_by).distinct()
     (_spread(df.withColumn("run_id", F.lit(run_id)), partition_by, None)
-     .write.mode("append").partitionBy(*partition_by, "run_id").parquet(path))
+     .write.mode("append").partitionBy(*partition_by, "run_id").parquet(f"{path}/rows"))
+    keys.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{path}/covered")
     return path
 
 
-def read_latest_snapshot(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
-    """Rows of each key's latest run in an append-only snapshot table."""
-    df = spark.read.parquet(path)
-    latest = df.groupBy(*key).agg(F.max("run_id").alias("run_id"))
+def read_latest_snapshot(spark: SparkSession, path: str, key: list[str], schema: str) -> DataFrame:
+    """Rows of each key's latest run; ``schema`` names the table's columns with their types."""
+    df = spark.read.schema(f"{schema}, run_id string").parquet(f"{path}/rows")
+    latest = spark.read.parquet(f"{path}/covered").groupBy(*key).agg(F.max("run_id").alias("run_id"))
     return df.join(latest, [*key, "run_id"], "left_semi").drop("run_id")
 
 

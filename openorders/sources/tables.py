@@ -11,8 +11,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("export_lines", "sheet_rows", "export_files", "report_requests", "recipients")
-
 
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
@@ -23,19 +21,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, folder).export_lines``."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name not in TABLES:
-            raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)
-
-
 def export_lines_schema() -> str:
     """Explicit schema of a CSV line table: ids as integers, every export column as text."""
     from openorders.config import EXPORT_COLUMNS

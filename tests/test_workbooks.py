@@ -90,10 +90,10 @@ def test_account_column_by_name_then_by_value(spark):
                    3: (None, None, "none")}
 
 
-def test_account_by_value_beyond_inline_code_limit(spark, monkeypatch):
+def test_lines_belong_to_every_code_in_their_account_text(spark):
     import openorders.operators.accounts as acc
-    monkeypatch.setattr(acc, "INLINE_CODE_LIMIT", 1)
-    codes = spark.createDataFrame([("ACCTA",), ("ACCTB",)], "account string")
+    many = [(f"OTHER{k}",) for k in range(600)]
+    codes = spark.createDataFrame([("ACCTA",), ("ACCTB",), ("",), (None,), *many], "account string")
     lines = spark.createDataFrame([(1, "th-acctb"), (2, "ACCTA-ACCTB"), (3, None), (4, "zz")],
                                   "row_id long, merchant_id string")
     scoped = acc.with_scopes(lines, codes, "merchant_id", "ALL")
@@ -125,3 +125,23 @@ def test_decode_then_choose_sheet(spark, scratch_dir):
     decoded = decode_workbooks(spark, scratch_dir).withColumn("file_id", F.lit(1).cast("bigint"))
     first = wb.first_populated_sheet(decoded).first()
     assert (first.sheet_idx, first.sheet_name) == (2, "Orders")
+
+
+def test_numbers_and_times_keep_their_exact_value():
+    import datetime as dt
+
+    from openorders.sources.workbook_files import _number_text
+    base = dt.datetime(1899, 12, 30)
+    assert _number_text("584930211234567891", None) == "584930211234567891"
+    assert _number_text("2.50", None) == "2.5"
+    assert _number_text("0.3854166667", base) == "09:15:00"
+    assert _number_text("1.5", dt.datetime(1904, 1, 1)) == "1904-01-02 12:00:00"
+
+
+def test_phonetic_text_is_left_out():
+    import xml.etree.ElementTree as ET
+
+    from openorders.sources.workbook_files import _NS, _text_of
+    item = ET.fromstring(f'<si xmlns="{_NS[1:-1]}"><r><t>A</t></r><r><t>B</t></r>'
+                         '<rPh sb="0" eb="1"><t>xy</t></rPh></si>')
+    assert _text_of(item) == "AB"
