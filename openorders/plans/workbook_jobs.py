@@ -83,6 +83,26 @@ def scan_exports_job(spark: SparkSession, folder: str) -> DataFrame:
     return lines
 
 
+def skipped_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every export file that a scan leaves out, with the first reason that holds, as a table.
+
+    ``missing_fields`` names the report fields that no header of an ``unmapped_fields`` file matches.
+    """
+    files = read_table(spark, folder, "export_files").where(file_kind("file_name") != "csv")
+    sheet_rows = read_table(spark, folder, "sheet_rows")
+    mapping = WorkbookPlan.build(spark, sheet_rows.join(files, "file_id", "left_semi")).mapping
+    missing = F.when(F.col("position").isNull(), F.col("field"))
+    mapped = mapping.groupBy("file_id").agg(F.array_sort(F.collect_list(missing)).alias("missing_fields"))
+    seen = sheet_rows.select("file_id", F.lit(True).alias("has_rows")).distinct()
+    reason = (F.when(F.col("has_rows").isNull(), "unreadable")
+              .when(F.col("missing_fields").isNull(), "no_populated_sheet")
+              .when(F.size("missing_fields") > 0, "unmapped_fields"))
+    listed = (files.join(seen, "file_id", "left").join(mapped, "file_id", "left")
+              .select("file_id", "file_name", reason.alias("reason"), "missing_fields")
+              .where(F.col("reason").isNotNull()))
+    return stage(listed, f"{run_folder(spark, 'skipped_export_files')}/skipped")
+
+
 def export_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Declared against actual line counts for every received export file."""
     files = read_table(spark, folder, "export_files")

@@ -145,3 +145,15 @@ def test_phonetic_text_is_left_out():
     item = ET.fromstring(f'<si xmlns="{_NS[1:-1]}"><r><t>A</t></r><r><t>B</t></r>'
                          '<rPh sb="0" eb="1"><t>xy</t></rPh></si>')
     assert _text_of(item) == "AB"
+
+
+def test_every_workbook_is_scanned_or_listed_as_skipped(spark, sf0001, sf001):
+    from openorders.plans import workbook_jobs
+    from openorders.sources.tables import read_table
+    for folder in (sf0001, sf001):
+        skipped = {r.file_id: r for r in workbook_jobs.skipped_export_files(spark, folder).collect()}
+        scanned = {r.file_id for r in workbook_jobs.scan_exports_job(spark, folder).select("file_id").distinct().collect()}
+        books = {r.file_id for r in read_table(spark, folder, "export_files").collect()
+                 if not r.file_name.lower().endswith(".csv")}
+        assert set(skipped) == books - scanned
+        assert all((r.reason == "unmapped_fields") == bool(r.missing_fields) for r in skipped.values())
