@@ -73,6 +73,11 @@ def _accepted(kind: str, match: Column) -> Column:
             "phone": size.between(9, 15)}[kind]
 
 
+def clue(before: Column) -> Column:
+    """The last word of the text before a match."""
+    return F.lower(F.regexp_extract(before, r"(\S+)[^A-Za-z0-9]*$", 1))
+
+
 def _graph_scores(edges: DataFrame, folder: str) -> DataFrame:
     """Patterns ``(pattern, score, seeds)`` after ``ROUNDS`` turns over ``(pattern, value, seed)``."""
     scored = edges.withColumn("value_score", F.col("seed").cast("double"))
@@ -106,17 +111,24 @@ def personal_spans(docs: DataFrame, folder: str, id_col: str = "doc_id", text_co
     spans = lambda kind: F.transform(
         F.filter(kind, lambda m: _accepted(kind, m)),
         lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
-    scanned = stage(found.select("doc_id", "row", F.concat(*[spans(k) for k in KINDS]).alias("base"), "token"),
+    seeds = lambda kind: F.transform(
+        F.filter(kind, lambda m: _accepted(kind, m)),
+        lambda m: F.struct(clue(m["before"]).alias("pattern"), m["value"].alias("value")))
+    scanned = stage(found.select("doc_id", "row", F.concat(*[spans(k) for k in KINDS]).alias("base"),
+                                 F.concat(*[seeds(k) for k in KINDS]).alias("seeds"), "token"),
                     f"{folder}/scanned")
 
-    tokens = scanned.select("row", "base", F.explode("token").alias("t")).select(
-        "row", "t.start", "t.end", "t.value",
-        F.lower(F.regexp_extract("t.before", r"(\S+)[^A-Za-z0-9]*$", 1)).alias("pattern"),
-        F.exists("base", lambda s: (s["start"] < F.col("t.end")) & (F.col("t.start") < s["end"]))
-        .cast("int").alias("seed")).where("pattern <> ''")
-    edges = stage(tokens.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), f"{folder}/edges")
+    # What only parts the items of a list says nothing about them.
+    telling = F.col("pattern").rlike("[^,;|/&]")
+    tokens = (scanned.select("row", "base", F.explode("token").alias("t"))
+              .where(~F.exists("base", lambda s: (s["start"] < F.col("t.end")) & (F.col("t.start") < s["end"])))
+              .select("row", "t.start", "t.end", "t.value", clue(F.col("t.before")).alias("pattern")).where(telling))
+    known = scanned.select(F.explode("seeds").alias("s")).select("s.pattern", "s.value").where(telling)
+    edges = stage(known.withColumn("seed", F.lit(1)).union(
+        tokens.select("pattern", "value", F.lit(0))).groupBy("pattern", "value").agg(F.max("seed").alias("seed")),
+        f"{folder}/edges")
     trusted = _graph_scores(edges, folder).where((F.col("score") >= CONFIDENCE) & (F.col("seeds") >= LEAST_SEEDS))
-    more = (tokens.where("seed = 0").join(trusted, "pattern", "left_semi")
+    more = (tokens.join(trusted, "pattern", "left_semi")
             .groupBy("row").agg(F.array_sort(F.collect_list(
                 F.struct(F.lit("identifier").alias("kind"), "start", "end"))).alias("more")))
     return scanned.join(more, "row", "left").select(
