@@ -22,8 +22,8 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 KINDS = ("email", "ip", "card", "phone")
 
-#: Tokens that may identify somebody: letters, digits and joints, with a run of digits.
-TOKEN = r"(?<![A-Za-z0-9_.@+-])[A-Za-z_-]{0,8}[0-9][A-Za-z0-9_-]{5,40}"
+#: Tokens that may identify somebody: letters, digits and joints, with a digit near the start.
+TOKEN = r"(?<![A-Za-z0-9_.@+-])[A-Za-z_-]{0,8}[0-9][A-Za-z0-9_-]{5,}+"
 
 ROUNDS = 3
 CONFIDENCE = 0.6
@@ -107,7 +107,7 @@ def personal_spans(docs: DataFrame, folder: str, id_col: str = "doc_id", text_co
     found = documents(docs, id_col, text_col).select(
         "doc_id", F.monotonically_increasing_id().alias("row"),
         *[matches(text, pattern, hint).alias(kind) for kind, (pattern, hint) in kinds.items()],
-        matches(text, TOKEN, text.rlike("[0-9]{4}")).alias("token"))
+        matches(text, TOKEN, text.rlike("[0-9]")).alias("token"))
     spans = lambda kind: F.transform(
         F.filter(kind, lambda m: _accepted(kind, m)),
         lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
