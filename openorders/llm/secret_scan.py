@@ -43,7 +43,7 @@ MORE_RULES = (
     Rule("code_host", r"\bgh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("signed_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("url_password", r"://[^\s/:@]{1,64}:[^\s/:@]{3,64}@"),
+    Rule("url_password", r"://[^\s/:@]++:[^\s/:@]{3,}+@"),
 )
 
 RULES = BASE_RULES + MORE_RULES
