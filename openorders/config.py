@@ -24,6 +24,9 @@ FIELD_SYNONYMS: tuple[tuple[str, tuple[str, ...]], ...] = (
                     "date")),
 )
 
+# Normalised headers that name a field only if none of its synonyms matches any header.
+LAST_RESORT_HEADERS: tuple[tuple[str, str], ...] = (("order_number", "#"),)
+
 REPORT_FIELDS: tuple[str, ...] = tuple(name for name, _ in FIELD_SYNONYMS)
 
 # Header names (trimmed, lower-cased) that identify the account column.

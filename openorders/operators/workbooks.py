@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from openorders.config import DEFAULT, REPORT_FIELDS, ReportConfig
+from openorders.config import DEFAULT, LAST_RESORT_HEADERS, REPORT_FIELDS, ReportConfig
 from openorders.functions.text import clean_text, normalize_label
 from openorders.operators.accounts import belongs_to_any
 
@@ -62,8 +62,9 @@ def conform_columns(spark: SparkSession, headers: DataFrame,
     """(file_id, field, header, position) for the five report fields of every file.
 
     Per field, an exact match on any synonym beats a containment match; within
-    a kind the earlier synonym wins, then the leftmost header. Unresolved fields
-    have null header and position. One header may serve several fields.
+    a kind the earlier synonym wins, then the leftmost header. An order number that
+    no synonym finds is the leftmost header '#'. Unresolved fields have null header
+    and position. One header may serve several fields.
     """
     cells = (header_cells(headers).withColumn("norm", normalize_label(F.col("name")))
              .where(F.col("norm") != ""))
@@ -73,6 +74,9 @@ def conform_columns(spark: SparkSession, headers: DataFrame,
                         | syn["synonym"].contains(cells["norm"]))
              .withColumn("kind", F.lit(1)))
     cands = exact.unionByName(loose)
+    for field, norm in LAST_RESORT_HEADERS:
+        cands = cands.unionByName(cells.where(F.col("norm") == norm).withColumns(
+            {"field": F.lit(field), "rank": F.lit(0), "synonym": F.lit(norm), "kind": F.lit(2)}))
     best = (cands.groupBy("file_id", "field")
             .agg(F.min(F.struct("kind", "rank", "position", "name")).alias("b"))
             .select("file_id", "field", F.col("b.name").alias("header"),
@@ -82,6 +86,28 @@ def conform_columns(spark: SparkSession, headers: DataFrame,
     return grid.join(best, ["file_id", "field"], "left")
 
 
+def conform_with_overrides(spark: SparkSession, headers: DataFrame, overrides: DataFrame,
+                           config: ReportConfig = DEFAULT) -> DataFrame:
+    """(file_id, field, header, position, source): the automatic match with users' corrections.
+
+    ``overrides`` holds (override_id, file_id, field, header). A correction applies if its
+    file has a header with exactly that text, and takes the leftmost one; of several for a
+    field the latest applying one wins. ``source`` is 'override', 'automatic' or 'none'.
+    """
+    cells = headers.select("file_id", F.posexplode("header").alias("position", "header"))
+    fitting = overrides.select("override_id", "file_id", "field", "header").join(cells, ["file_id", "header"])
+    latest = (fitting.groupBy("file_id", "field")
+              .agg(F.max(F.struct("override_id", -F.col("position"), "header")).alias("o"))
+              .select("file_id", "field", F.col("o.header").alias("chosen"),
+                      (-F.col("o.col2")).alias("chosen_position")))
+    source = (F.when(F.col("chosen_position").isNotNull(), "override")
+              .when(F.col("position").isNotNull(), "automatic").otherwise("none"))
+    return (conform_columns(spark, headers, config).join(latest, ["file_id", "field"], "left")
+            .select("file_id", "field", F.coalesce("chosen", "header").alias("header"),
+                    F.coalesce("chosen_position", "position").cast("int").alias("position"),
+                    source.alias("source")))
+
+
 def field_positions(mapping: DataFrame) -> DataFrame:
     """One row per file: ``p_<field>`` positions of the five fields (null if unresolved)."""
     return mapping.groupBy("file_id").agg(*[

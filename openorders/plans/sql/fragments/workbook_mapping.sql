@@ -48,6 +48,8 @@ _cands AS (
   SELECT n.file_id, s.field, 1 AS kind, s.rank, n.position, n.name
   FROM _normed n JOIN _syn s ON contains(n.norm, s.synonym) OR contains(s.synonym, n.norm)
   WHERE n.norm <> ''
+  UNION ALL
+  SELECT file_id, 'order_number', 2 AS kind, 0, position, name FROM _normed WHERE norm = '#'
 ),
 _best AS (
   SELECT file_id, field,

@@ -11,7 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("export_lines", "sheet_rows", "export_files", "report_requests", "recipients")
+TABLES = ("export_lines", "sheet_rows", "export_files", "report_requests", "recipients",
+          "csv_rows", "mapping_overrides", "typed_cells")
 
 
 def table_path(folder: str, name: str) -> str:
