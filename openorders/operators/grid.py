@@ -2,7 +2,7 @@
 
 All inputs here are cell counts ``(scope..., store, day_key, order_count)``, which
 are already aggregated, so these steps are small next to the line scan. Grids
-are kept in long form; the wide layout is produced only when writing.
+are kept in long form; only ``wide_grid`` lays them out as a sheet.
 """
 
 from __future__ import annotations
@@ -13,7 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from openorders.config import UNKNOWN_DATE
-from openorders.functions.dates import day_of_key, is_real_day
+from openorders.functions.dates import day_label, day_of_key, is_real_day
+from openorders.sources.sinks import stage
+
+#: Shares of a day axis that are joined to the stores one by one.
+AXIS_SHARES = 16
 
 LEVELS = ("cell", "store_total", "day_total", "grand_total")
 
@@ -78,20 +82,17 @@ def complete_grid(cells: DataFrame, scope: Sequence[str] = (),
                   known_only: bool = False) -> DataFrame:
     """Every store x day key pair of a scope, zero where no order falls.
 
-    Stores come from all cells of the scope; days from its (known) day keys.
-    The day axis of a scope is gathered into one array per scope (its width is
-    the grid's column count) and exploded against that scope's stores, so the
-    completion is an equi-join on the scope rather than a cross product.
+    Stores come from all cells of the scope; days from its (known) day keys. The
+    day axis is dealt into shares and every store meets each share of its scope's
+    axis, so this is an equi-join, and no task or row holds all days of a scope.
     """
     keys = list(scope)
     day_cells = cells.where(is_known()) if known_only else cells
-    axis = day_cells.groupBy(*keys).agg(F.array_sort(F.collect_set("day_key")).alias("_days"))
-    stores = cells.select(*keys, "store").distinct()
-    if keys:
-        pairs = stores.join(axis, keys)
-    else:
-        pairs = stores.withColumn("_days", axis.select("_days").scalar())
-    pairs = pairs.select(*keys, "store", F.explode("_days").alias("day_key"))
+    axis = day_cells.select(*keys, "day_key").distinct().withColumn(
+        "_share", F.pmod(F.xxhash64("day_key"), F.lit(AXIS_SHARES)).cast("int"))
+    stores = cells.select(*keys, "store").distinct().withColumn(
+        "_share", F.explode(F.sequence(F.lit(0), F.lit(AXIS_SHARES - 1))))
+    pairs = stores.join(axis, [*keys, "_share"]).drop("_share")
     counts = day_cells.select(*keys, "store", "day_key", "order_count")
     return (pairs.join(counts, [*keys, "store", "day_key"], "left")
             .withColumn("order_count", F.coalesce(F.col("order_count"), F.lit(0)).cast("bigint")))
@@ -146,12 +147,58 @@ def summary_grid(cells: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return grid.withColumn("overdue", overdue).drop("latest_day_key")
 
 
-def report_order(grid_known: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Row positions: stores ascending by code point, the grand total last.
+def numbered(rows: DataFrame, order: Sequence[str], folder: str, column: str) -> DataFrame:
+    """Number ``rows`` from 1 in the order of the given columns, nulls last, on all tasks.
 
-    Runs over one row per store, never over lines.
+    The rows are dealt by ranges of the order and written to ``folder`` with their place in
+    their range; a range starts after all rows of the ranges before it.
+    """
+    keys = [F.col(c).asc_nulls_last() for c in order]
+    dealt = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).select(
+        "*", F.spark_partition_id().alias("_range"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("_place"))
+    dealt = stage(dealt, folder)
+    ranges = dealt.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    starts = ranges.select("_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    return (dealt.join(F.broadcast(starts), "_range")
+            .withColumn(column, (F.col("_start") + F.col("_place") + 1).cast("bigint"))
+            .drop("_range", "_place", "_start"))
+
+
+def report_order(grid_known: DataFrame, folder: str) -> DataFrame:
+    """Row positions: stores ascending by code point, the grand total last."""
+    rows = grid_known.where(F.col("level").isin("store_total", "grand_total")).select(
+        "store", F.col("order_count").alias("total"))
+    return numbered(rows, ["store"], folder, "row_pos").select("store", "row_pos", "total")
+
+
+def wide_grid(cells: DataFrame, folder: str) -> DataFrame:
+    """The known-days summary as a sheet: (row_no, cells, overdue), header and totals included.
+
+    Cells follow one axis, the known day keys in code-point order, so keys that share a label
+    stay apart. A store's zeros are empty, and ``overdue`` marks its counts before the latest
+    day. One row holds a value for every day, as a sheet's row does.
     """
-    rows = grid_known.where(F.col("level").isin("store_total", "grand_total"))
-    w = Window.partitionBy(*scope).orderBy(F.col("store").isNull(), F.col("store"))
-    return rows.select(*scope, "store", F.row_number().over(w).cast("bigint").alias("row_pos"),
-                       F.col("order_count").alias("total"))
+    known = F.when(is_known(), F.struct("day_key", "order_count"))
+    axis = cells.agg(F.array_sort(F.collect_set(F.when(is_known(), F.col("day_key")))).alias("axis")).scalar()
+    row = [F.map_from_entries(F.collect_list(known)).alias("counts"),
+           F.coalesce(F.sum(known["order_count"]), F.lit(0)).alias("total")]
+    per_day = known_days(cells).groupBy("day_key").agg(F.sum("order_count").alias("order_count"))
+    rows = (cells.groupBy("store").agg(*row)
+            .unionByName(per_day.agg(*row).withColumn("store", F.lit(None).cast("string"))))
+    rows = numbered(rows, ["store"], folder, "row_no").withColumn("axis", axis)
+    is_store = F.col("store").isNotNull()
+    digits = F.transform("axis", lambda day: F.coalesce(F.try_element_at("counts", day).cast("string"), F.lit("")))
+    late = F.transform("axis", lambda day: is_store & F.try_element_at("counts", day).isNotNull()
+                       & (day < F.array_max("axis")))
+    no = F.array(F.lit(False))
+    body = rows.select(
+        (F.col("row_no") + 1).alias("row_no"),
+        F.concat(F.array(F.coalesce("store", F.lit("Grand Total"))), digits, F.array(F.col("total").cast("string"))).alias("cells"),
+        F.concat(no, late, no).alias("overdue"))
+    header = cells.sparkSession.range(1).withColumn("axis", axis).select(
+        F.lit(1).cast("bigint").alias("row_no"),
+        F.concat(F.array(F.lit("Store / Nickname")), F.transform("axis", day_label), F.array(F.lit("Grand Total"))).alias("cells"),
+        F.concat(no, F.transform("axis", lambda day: F.lit(False)), no).alias("overdue"))
+    return header.unionByName(body)

@@ -6,14 +6,14 @@ number, and the greatest wins. Because "greatest wins" is associative, merging
 any number of files in one aggregation gives the same table as applying them one
 at a time, so an upsert of many files is a single shuffle on ``order_id``.
 
-The current-state table lives in a folder as append-only snapshots:
+The current-state table lives in a folder as a log that only grows:
 
-    <target>/state/run_id=<R>/     full table after run R
-    <target>/merged/run_id=<R>/    every file merged up to and including run R
+    <target>/changes/run_id=<R>/   the lines of the files that run R merged, one per order line and file
+    <target>/merged/run_id=<R>/    those files
 
-A run becomes visible only once its merged-file list is written, after its
-state; an interrupted run leaves nothing a reader would pick up, and a rerun
-starts again from the last complete run. Nothing is deleted.
+Reading merges the log, so the table can be read as it stood at any time, and a merge writes
+its new files' lines only. A run counts once its list of files is written, after its lines;
+an interrupted run leaves nothing a reader would pick up. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -69,32 +69,30 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":  # a damaged table must not pass for a new one
+        # A folder of merges without lines has no schema; a damaged table must not pass for a new one.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
 
 
-def latest_complete_run(spark: SparkSession, target: str) -> str | None:
-    merged = _read_or_none(spark, f"{target}/merged")
-    if merged is None:
-        return None
-    return merged.agg(F.max("run_id")).first()[0]
-
+def merged_files(spark: SparkSession, target: str) -> DataFrame | None:
+    """(run_id, file_id) of every file merged so far, or None before the first."""
+    return _read_or_none(spark, f"{target}/merged")
 
-def read_current(spark: SparkSession, target: str) -> DataFrame | None:
-    """The current-state table of the last complete run, or None before the first."""
-    run = latest_complete_run(spark, target)
-    if run is None:
-        return None
-    state = spark.read.parquet(f"{target}/state").where(F.col("run_id") == run)
-    return state.drop("run_id")
 
+def read_current(spark: SparkSession, target: str, as_of: str | None = None) -> DataFrame | None:
+    """The current-state table, or None before the first merge.
 
-def merged_files(spark: SparkSession, target: str) -> DataFrame | None:
-    run = latest_complete_run(spark, target)
-    if run is None:
+    With ``as_of`` (a time) it is the table as it stood then: files exported later take no
+    part, whenever they were merged.
+    """
+    merged = merged_files(spark, target)
+    if merged is None:
         return None
-    return spark.read.parquet(f"{target}/merged").where(F.col("run_id") == run).select("file_id")
+    changes = spark.read.parquet(f"{target}/changes").join(merged, ["run_id", "file_id"], "left_semi")
+    if as_of is not None:
+        changes = changes.where(F.col("exported_at") <= F.lit(as_of).cast(changes.schema["exported_at"].dataType))
+    return latest_versions(changes, weight="versions").select(*STATE_COLUMNS)
 
 
 def upsert_files(spark: SparkSession, target: str, versioned: DataFrame) -> DataFrame:
@@ -106,22 +104,33 @@ def upsert_files(spark: SparkSession, target: str, versioned: DataFrame) -> Data
     """
     done = merged_files(spark, target)
     pending = versioned if done is None else versioned.join(done, "file_id", "left_anti")
-    new_files = pending.select("file_id").distinct()
-    if new_files.isEmpty():
-        current = read_current(spark, target)
-        if current is not None:
-            return current.select(*STATE_COLUMNS)
-        return latest_versions(pending).select(*STATE_COLUMNS)
-    rows = pending.select("order_id", *VERSION_ORDER, "row_id", *VERSION_FIELDS,
-                          F.lit(1).cast("bigint").alias("versions"))
+    run = F.lit(new_run_id()).alias("run_id")
+    per_file = (pending.groupBy("order_id", "file_id").agg(_winner(), F.count(F.lit(1)).alias("versions"))
+                .select("order_id", *[F.col(f"w.{c}").alias(c) for c in (*VERSION_ORDER, "row_id", *VERSION_FIELDS)],
+                        "versions", run))
+    per_file.write.mode("append").partitionBy("run_id").parquet(f"{target}/changes")
+    new_files = pending.select("file_id", run).distinct()
+    new_files.write.mode("append").partitionBy("run_id").parquet(f"{target}/merged")
     current = read_current(spark, target)
-    if current is not None:
-        rows = current.select(*rows.columns).unionByName(rows)
-    state = latest_versions(rows, weight="versions")
-    run = new_run_id()
-    (state.withColumn("run_id", F.lit(run)).write.mode("append")
-     .partitionBy("run_id").parquet(f"{target}/state"))
-    files = new_files if done is None else done.unionByName(new_files).distinct()
-    (files.withColumn("run_id", F.lit(run)).write.mode("append")
-     .partitionBy("run_id").parquet(f"{target}/merged"))
-    return read_current(spark, target).select(*STATE_COLUMNS)
+    return latest_versions(pending).select(*STATE_COLUMNS) if current is None else current
+
+
+def order_line_history(versioned: DataFrame) -> DataFrame:
+    """Per order line, one row for each period in which its values stayed the same.
+
+    A period ends when a version differs in any value (null equals null, but not ''); values
+    that return later open a new one. ``valid_to`` is null for the last period.
+    """
+    order = Window.partitionBy("order_id").orderBy(*VERSION_ORDER)
+    values = F.struct(*VERSION_FIELDS)
+    changed = F.lag("values").over(order).isNull() | ~F.col("values").eqNullSafe(F.lag("values").over(order))
+    numbered = (versioned.select("order_id", *VERSION_ORDER, values.alias("values"))
+                .withColumn("changed", changed)
+                .withColumn("period_no", F.sum(F.col("changed").cast("long")).over(order)))
+    periods = numbered.groupBy("order_id", "period_no").agg(
+        F.min(F.struct(*VERSION_ORDER, "values")).alias("first"), F.count(F.lit(1)).alias("versions"))
+    following = Window.partitionBy("order_id").orderBy("period_no")
+    return periods.select(
+        "order_id", "period_no", *[F.col(f"first.values.{c}").alias(c) for c in VERSION_FIELDS],
+        F.col("first.exported_at").alias("valid_from"),
+        F.lead("first.exported_at").over(following).alias("valid_to"), "versions")

@@ -17,7 +17,7 @@ from openorders.operators import grid
 from openorders.operators.accounts import belongs_to_any, with_scopes
 from openorders.operators.lines import flag_lines, kept_lines, where_derived
 from openorders.operators.orders import first_line_per_order, funnel_metrics
-from openorders.plans.report_jobs import backlog_by_account
+from openorders.plans.report_jobs import account_report
 from openorders.sources.sinks import run_folder, write_table
 from openorders.sources.tables import read_export_lines, read_table
 
@@ -208,7 +208,7 @@ def backlog_trend_by_export_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def overdue_summary_by_account(spark: SparkSession, folder: str) -> DataFrame:
     """Per account: latest day key, dated orders and how much of them is overdue."""
-    cells = backlog_by_account(spark, folder)
+    cells = account_report(spark, folder).cells
     known = grid.is_known()
     return cells.groupBy("account").agg(
         F.max(F.when(known, F.col("day_key"))).alias("latest_day_key"),
@@ -220,7 +220,7 @@ def overdue_summary_by_account(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_backlog_rank(spark: SparkSession, folder: str, top: int = 5) -> DataFrame:
     """The top stores of each account by dated backlog (a top-k report)."""
-    cells = backlog_by_account(spark, folder)
+    cells = account_report(spark, folder).cells
     per_store = cells.groupBy("account", "store").agg(
         F.sum(F.when(grid.is_known(), F.col("order_count")).otherwise(0)).cast("bigint")
         .alias("dated_orders")).where(F.col("dated_orders") > 0)

@@ -20,7 +20,7 @@ from openorders.operators.accounts import filter_account
 from openorders.operators.lines import flag_lines, kept_lines
 from openorders.operators.orders import (first_line_per_order, funnel_metrics,
                                          store_day_counts)
-from openorders.sources.sinks import run_folder, stage
+from openorders.sources.sinks import run_folder, stage, write_table
 from openorders.sources.tables import read_table
 
 
@@ -184,7 +184,22 @@ def overdue_vs_today_job(spark: SparkSession, folder: str, as_of: str = "2026-07
 
 def report_order_job(spark: SparkSession, folder: str) -> DataFrame:
     """Report row positions of the known-days grid."""
-    return grid.report_order(grid.totals_known_days(staged_cells(spark, folder, "report_order")))
+    known = grid.totals_known_days(staged_cells(spark, folder, "report_order"))
+    return grid.report_order(known, f"{run_folder(spark, 'report_order')}/stores")
+
+
+def summary_grid_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """The known-days summary as a sheet, one row per store, with header and totals.
+
+    Also writes it as a table with a column per day key, named ``day_1`` and so on, since day
+    keys may be any text; the table's first row has the keys' labels.
+    """
+    out = run_folder(spark, "summary_grid_wide")
+    sheet = stage(grid.wide_grid(staged_cells(spark, folder, "summary_grid_wide"), f"{out}/stores"), f"{out}/rows")
+    width = sheet.agg(F.max(F.size("cells"))).first()[0]  # one number
+    names = ["store", *[f"day_{i}" for i in range(1, width - 1)], "grand_total"]
+    write_table(sheet.select("row_no", *[F.col("cells")[i].alias(n) for i, n in enumerate(names)]), f"{out}/grid")
+    return sheet
 
 
 def render_count_job(spark: SparkSession, folder: str) -> DataFrame:

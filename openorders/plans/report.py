@@ -11,7 +11,7 @@ them is a separate step so callers choose which outputs to materialise.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -66,10 +66,12 @@ def backlog_report(lines: DataFrame, account: str | None = None,
                    config: ReportConfig = DEFAULT, fields: dict | None = None,
                    scope: Sequence[str] = (), order_by: Sequence[str] = ("row_id",),
                    detail_columns: Sequence[str] | None = None,
-                   stage_dir: str | None = None) -> BacklogReport:
+                   stage_dir: str | None = None,
+                   into_scopes: Callable[[DataFrame], DataFrame] | None = None) -> BacklogReport:
     """Backlog report of ``lines`` for one account (None: all accounts), per scope.
 
     Raises when an account is requested and the lines have no account column.
+    ``into_scopes`` adds the ``scope`` columns to the flagged lines, and may copy them.
 
     With ``stage_dir`` the lines are flagged once: the kept lines, with their
     order key, store and day key, are written there as the details table, and
@@ -87,6 +89,8 @@ def backlog_report(lines: DataFrame, account: str | None = None,
         lines = filter_account(lines, account, col)
     source_cols = list(detail_columns) if detail_columns is not None else list(lines.columns)
     flagged = flag_lines(lines, fields, config)
+    if into_scopes is not None:
+        flagged = into_scopes(flagged)
     kept = kept_lines(flagged)
     details = kept.select(*[c for c in scope if c not in source_cols], *source_cols)
     details_written = None

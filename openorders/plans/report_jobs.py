@@ -17,11 +17,10 @@ from openorders.config import ALL_ACCOUNTS, DEFAULT, EXPORT_COLUMNS
 from openorders.operators.accounts import with_scopes
 from openorders.operators.lines import CONFORMED_FIELDS
 from openorders.plans import requests as rq
-from openorders.plans.report import backlog_report, delivery_rows
+from openorders.plans.report import BacklogReport, backlog_report, delivery_rows
 from openorders.plans.workbook_jobs import scan_exports_lines
-from openorders.sources.exports import file_kind
 from openorders.sources.sinks import (append_snapshot, new_run_id, read_latest_snapshot,
-                                      run_folder, write_table)
+                                      run_folder, stage, write_table)
 from openorders.sources.tables import read_export_lines, read_table
 
 DETAIL_COLUMNS = ("row_id", "file_id", "line_no", *EXPORT_COLUMNS)
@@ -55,17 +54,24 @@ def backlog_report_all_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return backlog_report_job(spark, folder, None, out=run_folder(spark, "backlog_report_all"))
 
 
-def _account_scoped_lines(spark: SparkSession, folder: str, all_label: str | None = None):
-    lines = read_export_lines(spark, folder)
-    scoped = with_scopes(lines, read_table(spark, folder, "recipients"), "merchant_id", all_label)
-    return scoped.withColumnRenamed("scope", "account")
+def account_report(spark: SparkSession, folder: str, scope: str = "account", all_label: str | None = None,
+                   **options) -> BacklogReport:
+    """Independent reports for every recipient account, and for all lines under ``all_label``.
+
+    Lines are flagged before they are copied to the accounts they belong to.
+    """
+    codes = read_table(spark, folder, "recipients")
+
+    def copies(flagged: DataFrame) -> DataFrame:
+        return with_scopes(flagged, codes, "merchant_id", all_label).withColumnRenamed("scope", scope)
+
+    return backlog_report(read_export_lines(spark, folder), scope=[scope], into_scopes=copies, **options)
 
 
 def backlog_by_account(spark: SparkSession, folder: str) -> DataFrame:
     """Independent backlog reports for every recipient account in one job."""
     out = run_folder(spark, "backlog_by_account")
-    report = backlog_report(_account_scoped_lines(spark, folder), scope=["account"],
-                            detail_columns=DETAIL_COLUMNS, stage_dir=out)
+    report = account_report(spark, folder, detail_columns=DETAIL_COLUMNS, stage_dir=out)
     counts = [c for c in report.metrics.columns if c != "account"]
     metrics = (_account_codes(spark, folder).join(report.metrics, "account", "left")
                .na.fill(0, counts).select(*report.metrics.columns))
@@ -100,9 +106,8 @@ def summary_table_write(spark: SparkSession, folder: str, target: str | None = N
     A ``target`` folder keeps the table between runs; each run then replaces the summary of
     every account, also of one that has no lines any more.
     """
-    scoped = _account_scoped_lines(spark, folder, ALL_ACCOUNTS).withColumnRenamed("account", "scope")
     out = run_folder(spark, "summary_table_write")
-    report = backlog_report(scoped, scope=["scope"], detail_columns=("row_id",), stage_dir=out)
+    report = account_report(spark, folder, "scope", ALL_ACCOUNTS, detail_columns=("row_id",), stage_dir=out)
     scopes = _account_codes(spark, folder).unionAll(spark.range(1).select(F.lit(ALL_ACCOUNTS)))
     path = target or f"{out}/summary"
     write_summary_table(report.summary, path, scopes=scopes.toDF("scope"))
@@ -152,38 +157,42 @@ def mixed_export_backlog_report(spark: SparkSession, folder: str) -> DataFrame:
 def workbook_backlog_report(spark: SparkSession, folder: str) -> DataFrame:
     """Independent all-accounts reports for every workbook export."""
     out = run_folder(spark, "workbook_backlog_report")
-    lines, skipped = scan_exports_lines(spark, folder, f"{out}/workbooks")
-    kinds = read_table(spark, folder, "export_files").where(file_kind("file_name") == "workbook")
-    books = lines.join(kinds.select("file_id"), "file_id", "left_semi")
-    report = backlog_report(books, None, fields=CONFORMED_FIELDS, scope=["file_id"],
+    lines, skipped = scan_exports_lines(spark, folder, f"{out}/workbooks", workbooks_only=True)
+    report = backlog_report(lines, None, fields=CONFORMED_FIELDS, scope=["file_id"],
                             order_by=["line_no"], stage_dir=out)
     write_table(skipped.where(F.col("reason") != "unreadable"), f"{out}/unmapped_files")
     return report.write(out)
 
 
-def _request_plan(spark: SparkSession, folder: str, out: str):
+def _answer_requests(spark: SparkSession, folder: str, out: str) -> tuple[DataFrame, BacklogReport, DataFrame]:
+    """The requests, one report per distinct run, and one metrics row per request."""
     lines, skipped = scan_exports_lines(spark, folder, f"{out}/workbooks")
     requests = read_table(spark, folder, "report_requests")
-    return requests, rq.run_reports(lines, requests, stage_dir=out), skipped
+    report = rq.run_reports(lines, requests, stage_dir=out)
+    return requests, report, rq.request_metrics(requests, report, read_table(spark, folder, "export_files"), skipped)
 
 
 def report_request_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Store-day counts for every report request, flagged by latest day and request date."""
     out = run_folder(spark, "report_request_batch")
-    requests, report, skipped = _request_plan(spark, folder, out)
-    metrics = rq.request_metrics(requests, report, read_table(spark, folder, "export_files"),
-                                 skipped)
+    requests, report, metrics = _answer_requests(spark, folder, out)
     write_table(metrics, f"{out}/metrics")
     cells = rq.request_cells(requests, report)
     return spark.read.schema(cells.schema).parquet(write_table(cells, f"{out}/cells"))
 
 
+def request_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """How every report request went: line and order counts, and why it has no report, as a table."""
+    out = run_folder(spark, "request_run_metrics")
+    _, _, metrics = _answer_requests(spark, folder, out)
+    return stage(metrics.select("request_id", "status", "original_lines", "excluded_lines", "kept_lines",
+                                "unique_orders"), f"{out}/metrics")
+
+
 def delivery_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The mail outbox: one row per account request whose account has recipients."""
     out = run_folder(spark, "delivery_manifest")
-    requests, report, skipped = _request_plan(spark, folder, out)
-    metrics = rq.request_metrics(requests, report, read_table(spark, folder, "export_files"),
-                                 skipped)
+    _, _, metrics = _answer_requests(spark, folder, out)
     runs = metrics.where(F.col("account").isNotNull()).select(
         "request_id", "account", "title", "as_of", "unique_orders")
     manifest = delivery_rows(runs, read_table(spark, folder, "recipients")).select(

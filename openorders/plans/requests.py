@@ -51,6 +51,7 @@ def run_reports(lines: DataFrame, requests: DataFrame, config: ReportConfig = DE
     accounts is flagged and stored once.
     """
     runs = requests.select("file_id", F.upper("account").alias("run_account")).distinct()
+    lines = lines.join(runs.select("file_id").distinct(), "file_id", "left_semi")  # nobody asked for the others
     belongs = F.col("run_account").isNull() | F.upper(F.col("account")).contains(F.col("run_account"))
     if stage_dir is None:
         joined = lines.join(runs, "file_id").where(F.coalesce(belongs, F.lit(False)))
@@ -88,7 +89,7 @@ def request_metrics(requests: DataFrame, report: BacklogReport, export_files: Da
     counts = ["original_lines", "excluded_lines", "kept_lines", "unique_orders"]
     status = (F.when(F.col("_known").isNull(), "unknown_file")
               .when(F.col("reason").isNotNull(), F.col("reason"))
-              .when(F.coalesce(F.col("original_lines"), F.lit(0)) == 0, "no_lines")
+              .when(F.coalesce(F.col("kept_lines"), F.lit(0)) == 0, "no_lines")
               .otherwise("ok"))
     return out.select("request_id", "file_id", F.col("run_account").alias("account"), "as_of",
                       "title", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)

@@ -64,9 +64,9 @@ def scan_workbooks_job(spark: SparkSession, folder: str) -> DataFrame:
     return wb.named_cells(rows.where(F.col("sheet_idx") == 0))
 
 
-def scan_exports_lines(spark: SparkSession, folder: str,
-                       stage_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
-    return scan_exports(spark, read_table(spark, folder, "export_lines"),
+def scan_exports_lines(spark: SparkSession, folder: str, stage_dir: str | None = None,
+                       workbooks_only: bool = False) -> tuple[DataFrame, DataFrame]:
+    return scan_exports(spark, None if workbooks_only else read_table(spark, folder, "export_lines"),
                         read_table(spark, folder, "sheet_rows"),
                         read_table(spark, folder, "export_files"),
                         read_table(spark, folder, "recipients"), stage_dir=stage_dir)

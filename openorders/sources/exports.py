@@ -61,13 +61,14 @@ def workbook_rows(sheet_rows: DataFrame, export_files: DataFrame) -> DataFrame:
     return sheet_rows.join(books, "file_id", "left_semi")
 
 
-def scan_exports(spark: SparkSession, csv_lines: DataFrame, sheet_rows: DataFrame,
+def scan_exports(spark: SparkSession, csv_lines: DataFrame | None, sheet_rows: DataFrame,
                  export_files: DataFrame, codes: DataFrame,
                  config: ReportConfig = DEFAULT,
                  stage_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(lines, skipped): conformed lines of every readable file, and files left out.
 
-    ``csv_lines`` uses the CSV export column names; workbook values are trimmed.
+    ``csv_lines`` uses the CSV export column names, or is None to read workbooks only;
+    workbook values are trimmed.
     ``skipped`` holds (file_id, file_name, reason) with reason 'unreadable',
     'no_populated_sheet' or 'unmapped_fields'. With ``stage_dir`` the small
     per-workbook positions table (chosen sheet, field positions, account
@@ -75,27 +76,28 @@ def scan_exports(spark: SparkSession, csv_lines: DataFrame, sheet_rows: DataFram
     instead of deriving it again.
     """
     kinds = export_files.select("file_id", "file_name", file_kind("file_name").alias("kind"))
-    csv_ids = kinds.where(F.col("kind") == "csv").select("file_id")
-    csv = (csv_lines.join(csv_ids, "file_id", "left_semi")
-           .select("file_id", "line_no",
-                   *[F.coalesce(F.col(src), F.lit("")).alias(dst) for src, dst in (
-                       ("order_number", "order_number"), ("payment_status", "payment_status"),
-                       ("payment_methods", "payment_method"), ("nickname", "store"),
-                       ("ordered_date", "order_date_raw"), ("merchant_id", "account"))]))
     books_rows = workbook_rows(sheet_rows, export_files)
     positions = WorkbookPlan.build(spark, books_rows, config).positions(codes, config)
     if stage_dir is not None:
         positions = stage(positions, f"{stage_dir}/positions")
     books = wb.conformed_workbook_lines(books_rows, positions)
-    lines = csv.unionByName(books.select(*CONFORMED_COLUMNS))
+    lines = books.select(*CONFORMED_COLUMNS)
+    if csv_lines is not None:
+        csv_ids = kinds.where(F.col("kind") == "csv").select("file_id")
+        lines = (csv_lines.join(csv_ids, "file_id", "left_semi")
+                 .select("file_id", "line_no",
+                         *[F.coalesce(F.col(src), F.lit("")).alias(dst) for src, dst in (
+                             ("order_number", "order_number"), ("payment_status", "payment_status"),
+                             ("payment_methods", "payment_method"), ("nickname", "store"),
+                             ("ordered_date", "order_date_raw"), ("merchant_id", "account"))])
+                 .unionByName(lines))
 
     unmapped = (positions.where(~wb.fully_mapped()).select("file_id")
                 .withColumn("reason", F.lit("unmapped_fields")))
-    no_sheet = (kinds.where(F.col("kind") == "workbook").select("file_id")
-                .join(positions, "file_id", "left_anti")
-                .withColumn("reason", F.lit("no_populated_sheet")))
-    unreadable = (kinds.where(F.col("kind") == "unreadable").select("file_id")
-                  .withColumn("reason", F.lit("unreadable")))
-    skipped = (unreadable.unionByName(no_sheet).unionByName(unmapped)
+    seen = sheet_rows.select("file_id", F.lit(True).alias("has_rows")).distinct()
+    no_sheet = (kinds.where(F.col("kind") != "csv").select("file_id")
+                .join(positions, "file_id", "left_anti").join(seen, "file_id", "left")
+                .select("file_id", F.when(F.col("has_rows"), "no_populated_sheet").otherwise("unreadable").alias("reason")))
+    skipped = (no_sheet.unionByName(unmapped)
                .join(kinds.select("file_id", "file_name"), "file_id"))
     return lines, skipped.select("file_id", "file_name", "reason")
