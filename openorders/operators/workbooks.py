@@ -51,9 +51,10 @@ def header_cells(headers: DataFrame) -> DataFrame:
 
 
 def synonym_table(spark: SparkSession, config: ReportConfig = DEFAULT) -> DataFrame:
-    """The fixed synonym list as a table: (field, rank, synonym)."""
+    """The fixed synonym list as a table: (field, rank, synonym); last resorts have a negative rank."""
     rows = [(field, rank, syn) for field, syns in config.field_synonyms
             for rank, syn in enumerate(syns)]
+    rows += [(field, -1, norm) for field, norm in LAST_RESORT_HEADERS]
     return spark.createDataFrame(rows, "field string, rank int, synonym string")
 
 
@@ -69,14 +70,12 @@ def conform_columns(spark: SparkSession, headers: DataFrame,
     cells = (header_cells(headers).withColumn("norm", normalize_label(F.col("name")))
              .where(F.col("norm") != ""))
     syn = F.broadcast(synonym_table(spark, config))
-    exact = cells.join(syn, cells["norm"] == syn["synonym"]).withColumn("kind", F.lit(0))
-    loose = (cells.join(syn, cells["norm"].contains(syn["synonym"])
-                        | syn["synonym"].contains(cells["norm"]))
+    last_resort = syn["rank"] < 0
+    exact = cells.join(syn, cells["norm"] == syn["synonym"]).withColumn("kind", F.when(last_resort, 2).otherwise(0))
+    loose = (cells.join(syn, ~last_resort & (cells["norm"].contains(syn["synonym"])
+                                             | syn["synonym"].contains(cells["norm"])))
              .withColumn("kind", F.lit(1)))
     cands = exact.unionByName(loose)
-    for field, norm in LAST_RESORT_HEADERS:
-        cands = cands.unionByName(cells.where(F.col("norm") == norm).withColumns(
-            {"field": F.lit(field), "rank": F.lit(0), "synonym": F.lit(norm), "kind": F.lit(2)}))
     best = (cands.groupBy("file_id", "field")
             .agg(F.min(F.struct("kind", "rank", "position", "name")).alias("b"))
             .select("file_id", "field", F.col("b.name").alias("header"),
