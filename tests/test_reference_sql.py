@@ -22,7 +22,8 @@ def test_query_matches_reference_sql(spark, sf001, name):
                                   "conform_columns", "scan_exports", "current_order_lines_upsert",
                                   "bad_line_quarantine", "report_request_batch", "detail_rows",
                                   "payment_status_transitions", "shared_order_numbers",
-                                  "duplicate_line_audit", "mixed_line_orders"])
+                                  "duplicate_line_audit", "mixed_line_orders", "order_line_history",
+                                  "backlog_changes_between_exports", "summary_grid_wide"])
 def test_odd_tables_match_reference_sql(spark, name):
     """The small copy with nulls, repeated rows and repeated keys."""
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")

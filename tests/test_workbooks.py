@@ -133,7 +133,9 @@ def test_numbers_and_times_keep_their_exact_value():
     from openorders.sources.workbook_files import _number_text
     base = dt.datetime(1899, 12, 30)
     assert _number_text("584930211234567891", None) == "584930211234567891"
-    assert _number_text("2.50", None) == "2.5"
+    assert _number_text("2.50", None) == "2.50"
+    assert _number_text("12345678901234567.25", None) == "12345678901234567.25"
+    assert _number_text("1.5E+3", None) == "1500"
     assert _number_text("0.3854166667", base) == "09:15:00"
     assert _number_text("1.5", dt.datetime(1904, 1, 1)) == "1904-01-02 12:00:00"
 
