@@ -18,7 +18,7 @@ from openorders.operators.accounts import belongs_to_any, with_scopes
 from openorders.operators.lines import flag_lines, kept_lines, where_derived
 from openorders.operators.orders import first_line_per_order, funnel_metrics
 from openorders.plans.report_jobs import account_report
-from openorders.sources.sinks import run_folder, write_table
+from openorders.sources.sinks import run_folder, stage, write_table
 from openorders.sources.tables import read_export_lines, read_table
 
 ALL_SCOPE = "ALL"
@@ -229,6 +229,22 @@ def store_backlog_rank(spark: SparkSession, folder: str, top: int = 5) -> DataFr
     return ranked.where(F.col("rank") <= top).select("account", "rank", "store", "dated_orders")
 
 
+def report_line_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """What the report did with every line, and the store and day in which its order counts.
+
+    A line is 'excluded' as unpaid, 'counted' as its order's first kept line, or a 'repeat' of
+    it. The place is null for orders without a kept line. Written as a table.
+    """
+    flagged = _flagged(spark, folder)
+    counted = first_line_per_order(kept_lines(flagged)).select(
+        "order_key", F.col("row_id").alias("counted_row_id"), "store", "day_key")
+    outcome = (F.when(F.col("excluded"), "excluded").when(F.col("row_id") == F.col("counted_row_id"), "counted")
+               .otherwise("repeat"))
+    trace = flagged.select("row_id", "order_key", "excluded").join(counted, "order_key", "left").select(
+        "row_id", outcome.alias("outcome"), "counted_row_id", "store", "day_key")
+    return stage(trace, f"{run_folder(spark, 'report_line_trace')}/trace")
+
+
 # -- estimates -----------------------------------------------------------------
 
 def approx_unique_orders_by_store_day(spark: SparkSession, folder: str) -> DataFrame:

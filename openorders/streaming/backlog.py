@@ -8,9 +8,10 @@ updates to an updates table under ``batch_id=<n>/attempt=<id>``; nothing is
 overwritten or deleted.
 
 Every per-key value the streams emit only ever moves one way (a first line can
-only get earlier, counts only grow, a latest version only gets later), so the
-final table is the extreme of each key over all updates. A batch written twice
-(a replay after a failure) therefore changes nothing.
+only get earlier, counts only grow), so the final table is the extreme of each key
+over all updates. A batch written twice (a replay after a failure) therefore changes
+nothing. What depends on several streams is logged as it arrives and put together
+when the log is read.
 """
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from openorders.operators import grid
-from openorders.operators.lines import flag_lines
-from openorders.operators.orders import store_day_counts
-from openorders.operators.versions import STATE_COLUMNS, VERSION_FIELDS, VERSION_ORDER
+from openorders.operators.lines import flag_lines, kept_lines
+from openorders.operators.orders import first_line_per_order, store_day_counts
+from openorders.operators.versions import STATE_COLUMNS, VERSION_FIELDS, latest_versions
 from openorders.sources.tables import export_lines_schema
 
 
@@ -97,26 +98,36 @@ def funnel_stream_result(spark: SparkSession, out: str) -> DataFrame:
 
 # -- current state of order lines --------------------------------------------------
 
-def current_lines_stream(lines: DataFrame, export_files: DataFrame, checkpoint: str, out: str,
-                         available_now: bool = True) -> StreamingQuery:
-    """Keep the latest version of every order line as lines stream in, late files included.
+def log_stream(arriving: DataFrame, checkpoint: str, out: str, available_now: bool = True) -> StreamingQuery:
+    """Log rows as they arrive, without any state.
 
-    Each line is joined to its file's export time (a stream-static join against
-    the file manifest), so a file exported earlier but arriving later never
-    replaces a later version.
+    Lines may arrive before the row of ``export_files`` that says when their file was exported,
+    and files in any order: both tables are logged, and put together when the log is read.
     """
-    versioned = lines.join(export_files.select("file_id", "exported_at"), "file_id")
-    latest = versioned.groupBy("order_id").agg(
-        F.max(F.struct(*VERSION_ORDER, "row_id", *VERSION_FIELDS)).alias("w"),
-        F.count(F.lit(1)).alias("versions"))
-    return _start(latest, checkpoint, out, available_now)
+    writer = (arriving.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_append_updates(out)))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def current_lines_result(spark: SparkSession, out: str) -> DataFrame:
-    """The current-state table from the streamed latest versions."""
-    updates = spark.read.parquet(out)
-    latest = updates.groupBy("order_id").agg(F.max("w").alias("w"),
-                                             F.max("versions").alias("versions"))
-    cols = {c: F.col(f"w.{c}") for c in ("file_id", "row_id", *VERSION_FIELDS)}
-    return latest.select("order_id", *[v.alias(k) for k, v in cols.items()],
-                         F.col("versions").cast("bigint").alias("versions")).select(*STATE_COLUMNS)
+def logged_versions(spark: SparkSession, lines: str, files: str) -> DataFrame:
+    """The logged lines with their files' export times; a batch that was written twice counts once.
+
+    Lines whose file is not known yet take no part, until it is.
+    """
+    exports = spark.read.parquet(files).groupBy("file_id").agg(F.max("exported_at").alias("exported_at"))
+    narrow = spark.read.parquet(lines).select("order_id", "file_id", "line_no", "row_id", *VERSION_FIELDS)
+    return narrow.dropDuplicates(["row_id"]).join(exports, "file_id")
+
+
+def current_lines_result(spark: SparkSession, lines: str, files: str) -> DataFrame:
+    """The current-state table of all logged lines."""
+    return latest_versions(logged_versions(spark, lines, files)).select(*STATE_COLUMNS)
+
+
+def live_backlog_result(spark: SparkSession, lines: str, files: str) -> DataFrame:
+    """One store-by-day backlog that counts every order line in its latest exported state only.
+
+    A newer version can bring an order in, move it to another store or day, or take it out.
+    """
+    current = latest_versions(logged_versions(spark, lines, files))
+    cells = store_day_counts(first_line_per_order(kept_lines(flag_lines(current))))
+    return grid.overdue_vs_latest(cells).select("store", "day_key", "order_count", "overdue")

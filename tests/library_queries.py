@@ -62,6 +62,7 @@ QUERIES = {
     "order_number_collisions": audit_jobs.order_number_collisions,
     "store_name_variants": audit_jobs.store_name_variants,
     "shared_order_numbers": audit_jobs.shared_order_numbers,
+    "report_line_trace": audit_jobs.report_line_trace,
     "late_lines": audit_jobs.late_lines,
     "recipient_validation": audit_jobs.recipient_validation,
     "backlog_age_buckets": audit_jobs.backlog_age_buckets,
