@@ -14,7 +14,7 @@ import hashlib
 import pickle
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from tempfile import SpooledTemporaryFile
 
@@ -151,7 +151,7 @@ def _by_conversation(turns: DataFrame, rows_of: Callable, schema: str) -> DataFr
     def repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(zip(*[c.to_pylist() for c in b.columns]) for b in batches)
         made = chain.from_iterable(rows_of(key, Conversation(group)) for key, group in groupby(rows, itemgetter(0)))
-        while part := [row for row, _ in zip(made, range(1000))]:
+        while part := list(islice(made, 1000)):
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), out)], schema=out)
 
     return ordered.mapInArrow(repair, schema)

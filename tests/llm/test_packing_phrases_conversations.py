@@ -169,3 +169,11 @@ def test_a_conversation_longer_than_its_memory(spark):
                                            "concat(repeat('Turn ', 100), id, '.') AS text")
     row = conversation_repair.conversation_repairs(turns).first()
     assert (row["cost"], len(row["audit"]), row["gaps"]) == (0, 60_000, 0)
+
+
+def test_no_conversation_is_lost_among_many(spark):
+    turns = spark.range(2500).selectExpr("id AS conv_id", "explode(array(0, 1)) AS turn").selectExpr(
+        "conv_id", "turn", "if(turn = 0, 'user', 'assistant') AS role", "'Fine.' AS text").coalesce(1)
+    repairs = conversation_repair.conversation_repairs(turns)
+    assert (repairs.count(), repairs.where("audit = 'KK'").count()) == (2500, 2500)
+    assert conversation_repair.repaired_turns(turns).count() == 5000
