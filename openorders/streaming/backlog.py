@@ -1,22 +1,21 @@
 """Streaming versions of the backlog, funnel and current-state jobs.
 
-Export lines arrive as files in a folder (``readStream`` over Parquet). Each
-stream keeps one state row per key in Spark's state store (the checkpoint holds
-progress and state, so a restarted query resumes exactly where it stopped) and
-emits changed keys in update mode. ``foreachBatch`` appends every micro-batch's
-updates to an updates table under ``batch_id=<n>/attempt=<id>``; nothing is
-overwritten or deleted.
-
-Every per-key value the streams emit only ever moves one way (a first line can
-only get earlier, counts only grow), so the final table is the extreme of each key
-over all updates. A batch written twice (a replay after a failure) therefore changes
-nothing. What depends on several streams is logged as it arrives and put together
-when the log is read.
+Export lines arrive as files in a folder (``readStream`` over Parquet). The
+checkpoint holds a stream's progress, so a restarted query resumes exactly where it
+stopped. ``foreachBatch`` sums up every micro-batch per key and appends that to an
+updates table under ``batch_id=<n>/attempt=<id>``; nothing is overwritten or deleted.
+
+Reading the updates table merges the batches: the first line of a key is the earliest
+of all batches, its counts add up. No stream keeps keys in memory between batches, so
+late lines of any age are welcome and an executor never holds more than a batch. A batch
+written twice (a replay after a failure) counts once. What depends on several streams is
+logged as it arrives and put together when the log is read.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,25 +28,24 @@ from openorders.operators.versions import STATE_COLUMNS, VERSION_FIELDS, latest_
 from openorders.sources.tables import export_lines_schema
 
 
-def read_line_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Export lines arriving as Parquet files in ``source``."""
-    return (spark.readStream.schema(export_lines_schema())
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+def read_line_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Export lines arriving as Parquet files in ``source``.
 
+    A batch takes all files that have arrived, so that all executors share its work, or at most
+    ``files_per_batch``.
+    """
+    reader = spark.readStream.schema(export_lines_schema())
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(source)
 
-def _append_updates(path: str):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id))
-         .withColumn("attempt", F.lit(uuid.uuid4().hex))
-         .write.mode("append").partitionBy("batch_id", "attempt").parquet(path))
-    return sink
 
+def _start(arriving: DataFrame, summed_up: Callable[[DataFrame], DataFrame], checkpoint: str, out: str,
+           available_now: bool) -> StreamingQuery:
+    """Append ``summed_up`` of every batch to the table at ``out``."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        summed_up(batch).write.parquet(f"{out}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
 
-def _start(updates: DataFrame, checkpoint: str, out: str, available_now: bool) -> StreamingQuery:
-    writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_append_updates(out)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    writer = arriving.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 # -- per-file backlog --------------------------------------------------------------
@@ -55,10 +53,11 @@ def _start(updates: DataFrame, checkpoint: str, out: str, available_now: bool) -
 def backlog_stream(lines: DataFrame, checkpoint: str, out: str,
                    available_now: bool = True) -> StreamingQuery:
     """Keep the first kept line of every (file, order) as lines stream in."""
-    kept = flag_lines(lines).where(~F.col("excluded"))
-    first = kept.groupBy("file_id", "order_key").agg(
-        F.min(F.struct("line_no", "store", "day_key")).alias("first"))
-    return _start(first, checkpoint, out, available_now)
+    def first_lines(batch: DataFrame) -> DataFrame:
+        return kept_lines(flag_lines(batch)).groupBy("file_id", "order_key").agg(
+            F.min(F.struct("line_no", "store", "day_key")).alias("first"))
+
+    return _start(lines, first_lines, checkpoint, out, available_now)
 
 
 def backlog_stream_result(spark: SparkSession, out: str) -> DataFrame:
@@ -77,17 +76,24 @@ def backlog_stream_result(spark: SparkSession, out: str) -> DataFrame:
 def funnel_stream(lines: DataFrame, checkpoint: str, out: str,
                   available_now: bool = True) -> StreamingQuery:
     """Keep line and excluded-line counts of every (file, order) as lines stream in."""
-    flagged = flag_lines(lines)
-    counts = flagged.groupBy("file_id", "order_key").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if("excluded").alias("excluded_lines"))
-    return _start(counts, checkpoint, out, available_now)
+    def counts(batch: DataFrame) -> DataFrame:
+        return flag_lines(batch).groupBy("file_id", "order_key").agg(
+            F.count(F.lit(1)).alias("lines"), F.count_if("excluded").alias("excluded_lines"))
+
+    return _start(lines, counts, checkpoint, out, available_now)
 
 
 def funnel_stream_result(spark: SparkSession, out: str) -> DataFrame:
-    """Per-file funnel counts from the streamed per-order counts."""
+    """Per-file funnel counts from the streamed per-order counts.
+
+    Of a batch that was written more than once, the attempt with the most lines is a whole one.
+    """
     updates = spark.read.parquet(out)
-    per_key = updates.groupBy("file_id", "order_key").agg(
-        F.max("lines").alias("lines"), F.max("excluded_lines").alias("excluded_lines"))
+    attempts = updates.groupBy("batch_id", "attempt").agg(F.sum("lines").alias("lines"))
+    whole = attempts.groupBy("batch_id").agg(F.max(F.struct("lines", "attempt")).alias("most")).select(
+        "batch_id", F.col("most.attempt").alias("attempt"))
+    per_key = updates.join(F.broadcast(whole), ["batch_id", "attempt"], "left_semi").groupBy("file_id", "order_key").agg(
+        F.sum("lines").alias("lines"), F.sum("excluded_lines").alias("excluded_lines"))
     return (per_key.groupBy("file_id")
             .agg(F.sum("lines").cast("bigint").alias("original_lines"),
                  F.sum("excluded_lines").cast("bigint").alias("excluded_lines"),
@@ -99,13 +105,12 @@ def funnel_stream_result(spark: SparkSession, out: str) -> DataFrame:
 # -- current state of order lines --------------------------------------------------
 
 def log_stream(arriving: DataFrame, checkpoint: str, out: str, available_now: bool = True) -> StreamingQuery:
-    """Log rows as they arrive, without any state.
+    """Log rows as they arrive.
 
     Lines may arrive before the row of ``export_files`` that says when their file was exported,
     and files in any order: both tables are logged, and put together when the log is read.
     """
-    writer = (arriving.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_append_updates(out)))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return _start(arriving, lambda batch: batch, checkpoint, out, available_now)
 
 
 def logged_versions(spark: SparkSession, lines: str, files: str) -> DataFrame:

@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
+from openorders.operators.lines import flag_lines
+from openorders.operators.orders import funnel_metrics
 from openorders.operators.versions import read_current, upsert_files, versioned_lines
 from openorders.plans.report_jobs import read_summary_table, write_summary_table
 from openorders.sources.sinks import write_table
@@ -67,3 +69,17 @@ def test_written_tables_refuse_to_overwrite(spark, scratch_dir):
     write_table(df, path)
     with pytest.raises(Exception):
         write_table(df, path)
+
+
+def test_one_batch_takes_all_arrivals_and_a_replayed_batch_counts_once(spark, sf0001, scratch_dir):
+    source, ckpt, out = (os.path.join(scratch_dir, d) for d in ("source", "ckpt", "updates"))
+    lines = read_export_lines(spark, sf0001)
+    for session in range(2):  # a restart after the first half
+        lines.where(F.col("row_id") % 2 == session).repartition(6).write.mode("append").parquet(source)
+        st.funnel_stream(st.read_line_stream(spark, source), ckpt, out).awaitTermination()
+    assert spark.read.parquet(out).select("batch_id").distinct().count() == 2
+    spark.read.parquet(f"{out}/batch_id=1").drop("attempt").limit(5).write.parquet(f"{out}/batch_id=1/attempt=broken")
+    spark.read.parquet(f"{out}/batch_id=0").drop("attempt").write.parquet(f"{out}/batch_id=0/attempt=again")
+    got = sorted(tuple(r) for r in st.funnel_stream_result(spark, out).collect())
+    expected = funnel_metrics(flag_lines(lines), ["file_id"])
+    assert got == sorted(tuple(r) for r in expected.collect())
