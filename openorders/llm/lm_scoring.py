@@ -1,13 +1,12 @@
-"""Scoring documents by masked pseudo-likelihood.
+"""Scoring documents by pseudo-likelihood.
 
 A small network sees the tokens on both sides of a position, but not the token itself, and
 predicts it among all tokens of the vocabulary: a Huffman tree over the corpus counts leads to
 every token by a handful of yes-or-no decisions, each made from the context. A document's
 score is the sum of the log-probabilities of all its tokens.
 
-Training runs where the data is. Each task trains on all of its documents, masking one
-token in ``MASKED_EVERY`` of each as masked language models do, and the tasks' weights are
-averaged. Texts are tokenized once; all later passes read numbers.
+Training runs where the data is. Each task trains on every token of its documents, and the
+tasks' weights are averaged. Texts are tokenized once; all later passes read numbers.
 """
 
 from __future__ import annotations
@@ -26,7 +25,6 @@ from openorders.llm.common import documents, read_table, run_folder, stage
 
 SIDE = 3
 WIDTH = 16
-MASKED_EVERY = 8
 ROUNDS = 1
 LEARNING_RATE = 0.1
 
@@ -177,21 +175,19 @@ def token_tree(ids: DataFrame, tokens: int) -> TokenTree:
 
 
 def train_network(ids: DataFrame, tree: TokenTree) -> WindowNetwork:
-    """Train on every encoded document and average the tasks' weights by what they have seen."""
+    """Train on every token of every encoded document and average the tasks' weights by what they have seen."""
     context, network = ids.sparkSession.sparkContext, WindowNetwork(tree)
-    for phase in range(ROUNDS):
+    for _ in range(ROUNDS):
         start = context.broadcast((tree, network.weights))
 
-        def learn(batches: Iterator[pa.RecordBatch], phase=phase) -> Iterator[pa.RecordBatch]:
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, trained = WindowNetwork(start.value[0], [w.copy() for w in start.value[1]]), 0
             for batch in _parts(batches):
-                flat, at, owner = _flat(batch.column("ids"), len(start.value[0].sizes))
-                place = np.arange(len(owner)) - np.searchsorted(owner, owner)  # so each document has masked tokens
-                masked = at[place % MASKED_EVERY == phase % MASKED_EVERY]
-                for k in range(0, len(masked), BATCH):
-                    part = masked[k:k + BATCH]
+                flat, at, _ = _flat(batch.column("ids"), len(start.value[0].sizes))
+                for k in range(0, len(at), BATCH):
+                    part = at[k:k + BATCH]
                     own.train(flat[part[:, None] + OFFSETS], flat[part])
-                trained += len(masked)
+                trained += len(at)
             if trained:
                 slices = np.array_split(np.concatenate([w.reshape(-1) for w in own.weights]), SLICES)
                 yield pa.RecordBatch.from_arrays(
