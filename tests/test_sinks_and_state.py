@@ -83,3 +83,11 @@ def test_one_batch_takes_all_arrivals_and_a_replayed_batch_counts_once(spark, sf
     got = sorted(tuple(r) for r in st.funnel_stream_result(spark, out).collect())
     expected = funnel_metrics(flag_lines(lines), ["file_id"])
     assert got == sorted(tuple(r) for r in expected.collect())
+
+
+def test_a_partition_value_held_by_many_tasks_gets_one_file(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "t")
+    write_table(spark.range(800).repartition(8).selectExpr("id", "id % 20 AS part"), path, ["part"])
+    files = [f for _, _, names in os.walk(path) for f in names if f.endswith(".parquet")]
+    assert len(files) == 20
+    assert spark.read.parquet(path).where("id % 20 = part").count() == 800
