@@ -40,18 +40,21 @@ def backlog_changes_between_exports(spark: SparkSession, folder: str) -> DataFra
     """Open orders that appeared, stayed and left since the previous export of the same scope.
 
     Each file's order numbers count for the file itself and for the one after it, so one
-    aggregation over order numbers compares all neighbours.
+    aggregation over order numbers compares all neighbours. Order numbers are dealt to a set number
+    of tasks: they compress so well that Spark would otherwise join too many of them into one.
     """
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     lines, files = read_export_lines(spark, folder), read_table(spark, folder, "export_files")
     within = Window.partitionBy("account_scope").orderBy("exported_at", "file_id")
-    exports = files.join(lines.select("file_id"), "file_id", "left_semi").select(
+    exports = files.join(lines.select("file_id").distinct(), "file_id", "left_semi").select(
         "file_id", F.lag("file_id").over(within).alias("previous_file_id"), F.lead("file_id").over(within).alias("next"))
-    orders = kept_lines(flag_lines(lines)).select("file_id", "order_key").distinct().join(exports, "file_id")
+    orders = (kept_lines(flag_lines(lines)).select("file_id", "order_key").repartition(tasks, "file_id", "order_key")
+              .distinct().join(F.broadcast(exports), "file_id"))
     seen = orders.select("order_key", F.explode(F.array(
         F.struct(F.col("file_id"), F.lit(True).alias("own")),
-        F.struct(F.col("next").alias("file_id"), F.lit(False).alias("own")))).alias("seen")).where("seen.file_id IS NOT NULL")
-    compared = seen.groupBy("seen.file_id", "order_key").agg(
-        F.bool_or("seen.own").alias("here"), F.bool_or(~F.col("seen.own")).alias("before"))
+        F.struct(F.col("next").alias("file_id"), F.lit(False).alias("own")))).alias("seen")).select("order_key", "seen.*").where("file_id IS NOT NULL")
+    compared = seen.repartition(tasks, "file_id", "order_key").groupBy("file_id", "order_key").agg(
+        F.bool_or("own").alias("here"), F.bool_or(~F.col("own")).alias("before"))
     here, before = F.col("here"), F.col("before")
     counts = compared.groupBy("file_id").agg(
         F.count_if(here & ~before).alias("added"), F.count_if(here & before).alias("carried"),

@@ -69,3 +69,9 @@ def test_rows_are_numbered_across_ranges(spark, scratch_dir):
     assert [r.row_no for r in found] == list(range(1, 5002))
     assert [r.store for r in found] == [*sorted(map(str, range(5000))), None]
     assert spark.read.parquet(scratch_dir + "/rows").select("_range").distinct().count() >= 1
+
+
+def test_order_numbers_are_compared_by_a_set_number_of_tasks(spark, sf0001):
+    from openorders.plans.version_jobs import backlog_changes_between_exports
+    plan = backlog_changes_between_exports(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 2
