@@ -116,11 +116,13 @@ def log_stream(arriving: DataFrame, checkpoint: str, out: str, available_now: bo
 def logged_versions(spark: SparkSession, lines: str, files: str) -> DataFrame:
     """The logged lines with their files' export times; a batch that was written twice counts once.
 
-    Lines whose file is not known yet take no part, until it is.
+    Lines whose file is not known yet take no part, until it is. All versions of an order line
+    come to one task, and are sorted once both to find repeats and to compare them.
     """
     exports = spark.read.parquet(files).groupBy("file_id").agg(F.max("exported_at").alias("exported_at"))
     narrow = spark.read.parquet(lines).select("order_id", "file_id", "line_no", "row_id", *VERSION_FIELDS)
-    return narrow.dropDuplicates(["row_id"]).join(exports, "file_id")
+    return (narrow.join(F.broadcast(exports), "file_id").repartition("order_id")
+            .dropDuplicates(["order_id", "row_id"]))
 
 
 def current_lines_result(spark: SparkSession, lines: str, files: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from openorders.operators.lines import flag_lines
 from openorders.operators.orders import funnel_metrics
-from openorders.operators.versions import read_current, upsert_files, versioned_lines
+from openorders.operators.versions import latest_versions, read_current, upsert_files, versioned_lines
 from openorders.plans.report_jobs import read_summary_table, write_summary_table
 from openorders.sources.sinks import write_table
 from openorders.sources.tables import read_export_lines, read_table
@@ -91,3 +91,16 @@ def test_a_partition_value_held_by_many_tasks_gets_one_file(spark, scratch_dir):
     files = [f for _, _, names in os.walk(path) for f in names if f.endswith(".parquet")]
     assert len(files) == 20
     assert spark.read.parquet(path).where("id % 20 = part").count() == 800
+
+
+def test_logged_versions_are_shuffled_once_and_a_replayed_batch_counts_once(spark, sf0001, scratch_dir):
+    log, files = os.path.join(scratch_dir, "log"), os.path.join(sf0001, "export_files.parquet")
+    lines = read_export_lines(spark, sf0001)
+    for attempt in ("first", "again"):
+        lines.write.parquet(f"{log}/batch_id=0/attempt={attempt}")
+    current = st.current_lines_result(spark, log, files)
+    expected = latest_versions(versioned_lines(lines, spark.read.parquet(files))).select(*current.columns)
+    assert sorted(map(str, current.collect())) == sorted(map(str, expected.collect()))
+    shuffles = current._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert shuffles.count("Exchange hashpartitioning(order_id") == 1
+    assert "Exchange hashpartitioning(row_id" not in shuffles
