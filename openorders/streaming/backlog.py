@@ -25,6 +25,7 @@ from openorders.operators import grid
 from openorders.operators.lines import flag_lines, kept_lines
 from openorders.operators.orders import first_line_per_order, store_day_counts
 from openorders.operators.versions import STATE_COLUMNS, VERSION_FIELDS, latest_versions
+from openorders.sources.sinks import stage
 from openorders.sources.tables import export_lines_schema
 
 
@@ -130,11 +131,12 @@ def current_lines_result(spark: SparkSession, lines: str, files: str) -> DataFra
     return latest_versions(logged_versions(spark, lines, files)).select(*STATE_COLUMNS)
 
 
-def live_backlog_result(spark: SparkSession, lines: str, files: str) -> DataFrame:
+def live_backlog_result(spark: SparkSession, lines: str, files: str, counts: str) -> DataFrame:
     """One store-by-day backlog that counts every order line in its latest exported state only.
 
     A newer version can bring an order in, move it to another store or day, or take it out.
+    The counts are written to ``counts``, since both the cells and the latest day are read from them.
     """
     current = latest_versions(logged_versions(spark, lines, files))
-    cells = store_day_counts(first_line_per_order(kept_lines(flag_lines(current))))
+    cells = stage(store_day_counts(first_line_per_order(kept_lines(flag_lines(current)))), counts)
     return grid.overdue_vs_latest(cells).select("store", "day_key", "order_count", "overdue")

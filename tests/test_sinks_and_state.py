@@ -104,3 +104,11 @@ def test_logged_versions_are_shuffled_once_and_a_replayed_batch_counts_once(spar
     shuffles = current._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
     assert shuffles.count("Exchange hashpartitioning(order_id") == 1
     assert "Exchange hashpartitioning(row_id" not in shuffles
+
+
+def test_live_backlog_writes_its_counts_once(spark, sf0001, scratch_dir):
+    log, counts = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "counts")
+    read_export_lines(spark, sf0001).write.parquet(log)
+    backlog = st.live_backlog_result(spark, log, os.path.join(sf0001, "export_files.parquet"), counts)
+    assert all(counts in path for path in backlog.inputFiles())
+    assert backlog.count() == spark.read.parquet(counts).count() > 0
