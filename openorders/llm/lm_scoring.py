@@ -31,6 +31,9 @@ LEARNING_RATE = 0.1
 #: Positions that are looked at together.
 BATCH = 2048
 
+#: So many of the commonest decisions are computed for all positions at once, on the path or not.
+COMMON = 20
+
 #: Documents that a task holds as numbers at once.
 DOCUMENTS = 500
 
@@ -67,20 +70,50 @@ class TokenTree:
         self.nodes, self.turns = nodes[order], np.concatenate(turns)[order]
         self.sizes = np.bincount(owner, minlength=tokens)
         self.starts = np.cumsum(self.sizes) - self.sizes
-
-    def decisions(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All decisions that lead to ``tokens``: which token each is for, its node and its outcome."""
-        sizes = self.sizes[tokens]
-        owner = np.repeat(np.arange(len(tokens)), sizes)
-        at = np.arange(len(owner)) + np.repeat(self.starts[tokens] - np.cumsum(sizes) + sizes, sizes)
-        return owner, self.nodes[at], self.turns[at]
+        # Nodes are numbered from rare to common, and each path starts at its rarest.
+        self.common = max(0, tokens - 1 - COMMON)
+        common, owner = self.nodes >= self.common, owner[order]
+        self.outcomes = np.zeros((tokens, tokens - 1 - self.common), np.int8)  # yes 1, no -1, not on the path 0
+        self.signs = 2 * self.turns - 1
+        self.outcomes[owner[common], self.nodes[common] - self.common] = self.signs[common]
+        self.rare = self.sizes - np.bincount(owner[common], minlength=tokens)
+
+    def rare_decisions(self, tokens: np.ndarray) -> tuple[np.ndarray, list[int], np.ndarray, np.ndarray]:
+        """The decisions that lead to ``tokens``, without the common ones: all first ones, all second ones, and so on.
+
+        Which tokens have any, most first; how many of them have a first, a second and so on; and
+        every decision's node and outcome (1 or -1).
+        """
+        sizes = self.rare.take(tokens)
+        owners = np.argsort(~sizes.astype(np.uint8), kind="stable")
+        having = (len(tokens) - np.cumsum(np.bincount(sizes)))[:-1].tolist()
+        starts = self.starts.take(tokens.take(owners))
+        at = np.concatenate([starts[:n] + k for k, n in enumerate(having)]) if having else np.zeros(0, np.int64)
+        return owners, having, self.nodes.take(at), self.signs.take(at)
+
+
+def _added_up(rows: np.ndarray, having: list[int], total: np.ndarray) -> None:
+    """Add to ``total`` the rows of all first decisions, all second ones, and so on."""
+    start = 0
+    for n in having:
+        total[:n] += rows[start:start + n]
+        start += n
 
 
 def _summed(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different ``keys`` and the sum of the rows of each."""
+    keys = keys.astype(np.uint16)  # 16 bits hold every token, and sort much faster
     order = np.argsort(keys, kind="stable")
-    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    return keys[order[firsts]], np.add.reduceat(rows.take(order, axis=0), firsts, axis=0)
+    keys = keys.take(order)
+    firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys.take(firsts), np.add.reduceat(rows.take(order, axis=0), firsts, axis=0)
+
+
+def _log_chance(odds: np.ndarray) -> np.ndarray:
+    """The logarithm of the chance with these log-odds, worked out in place; at least -20."""
+    np.exp(np.minimum(np.negative(odds, out=odds), 20, out=odds), out=odds)
+    odds += 1
+    return np.negative(np.log(odds, out=odds), out=odds)
 
 
 class WindowNetwork:
@@ -97,36 +130,71 @@ class WindowNetwork:
         self.vectors, self.nodes, self.places = self.weights = weights
         self.seen = [np.full(len(w), 1e-3, np.float32) for w in weights]
 
-    def _hidden(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        around = self.vectors.take(contexts, axis=0)
-        hidden = np.tanh(np.einsum("nkd,kd->nd", around, self.places))
+    def _around(self, text: np.ndarray) -> list[np.ndarray]:
+        """The vectors at each of ``OFFSETS`` from all positions of ``text`` but the outer ``SIDE``."""
+        vectors = self.vectors.take(text, axis=0)
+        return [vectors[SIDE + k:len(text) - SIDE + k] for k in OFFSETS]
+
+    def _hidden(self, around: list[np.ndarray]) -> np.ndarray:
+        hidden = around[0] * self.places[0]
+        for vectors, place in zip(around[1:], self.places[1:]):
+            hidden += vectors * place
+        np.tanh(hidden, out=hidden)
         hidden[:, -1] = 1
-        return around, hidden
+        return hidden
+
+    def _log_chances(self, hidden: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        outcomes = self.tree.outcomes.take(tokens, axis=0).astype(np.float32)
+        odds = hidden @ self.nodes[self.tree.common:].T
+        found = np.einsum("nk,nk->n", _log_chance(np.multiply(odds, outcomes, out=odds)), np.abs(outcomes, out=outcomes))
+        owners, having, nodes, signs = self.tree.rare_decisions(tokens)
+        if having:
+            own = hidden.take(np.concatenate([owners[:n] for n in having]), axis=0)
+            odds = np.einsum("nd,nd->n", own, self.nodes.take(nodes, axis=0))
+            total = np.zeros(len(tokens), np.float32)
+            _added_up(_log_chance(odds * signs), having, total)
+            found[owners] += total
+        return found
 
     def log_probabilities(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Of each token, given the tokens around it."""
-        if not len(tokens):
-            return np.zeros(0)
-        owner, nodes, turns = self.tree.decisions(tokens)
-        odds = np.einsum("nd,nd->n", self._hidden(contexts)[1].take(owner, axis=0), self.nodes.take(nodes, axis=0))
-        chances = 1 / (1 + np.exp(np.clip(odds * (1 - 2 * turns), -20, 20)))
-        firsts = np.cumsum(self.tree.sizes[tokens]) - self.tree.sizes[tokens]
-        return np.log(np.multiply.reduceat(chances.astype(np.float64), firsts))
-
-    def train(self, contexts: np.ndarray, tokens: np.ndarray) -> None:
-        """One step; each row's step size falls with the squared gradients that it has seen."""
-        around, hidden = self._hidden(contexts)
-        owner, nodes, turns = self.tree.decisions(tokens)
-        own, decided = hidden.take(owner, axis=0), self.nodes.take(nodes, axis=0)
-        error = (1 / (1 + np.exp(-np.einsum("nd,nd->n", own, decided))) - turns)[:, None]
-        starts = np.flatnonzero(np.diff(owner, prepend=-1))
-        back = np.add.reduceat(error * decided, starts, axis=0) * (1 - hidden ** 2)  # 0 for the constant
-        steps = [_summed(contexts.reshape(-1), (back[:, None, :] * self.places).reshape(-1, WIDTH)),
-                 _summed(nodes, error * own),
-                 (np.arange(len(OFFSETS)), np.einsum("nd,nkd->kd", back, around))]
-        for weight, seen, (rows, gradient) in zip(self.weights, self.seen, steps):
-            seen[rows] += np.mean(gradient ** 2, axis=1)
-            weight[rows] -= LEARNING_RATE * gradient / np.sqrt(seen[rows])[:, None]
+        return self._log_chances(self._hidden([self.vectors.take(c, axis=0) for c in contexts.T]), tokens)
+
+    def score(self, text: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Log-probabilities of the tokens at these places of ``text``, which has ``SIDE`` more on either side."""
+        return self._log_chances(self._hidden(self._around(text)).take(at - SIDE, axis=0), text.take(at))
+
+    def train(self, text: np.ndarray, at: np.ndarray) -> None:
+        """One step towards the tokens at these places of ``text``, which has ``SIDE`` more on either side.
+
+        Each row's step size falls with the squared gradients that it has seen.
+        """
+        around, tokens = self._around(text), text.take(at)
+        hidden = self._hidden(around).take(at - SIDE, axis=0)
+        common, outcomes = self.nodes[self.tree.common:], self.tree.outcomes.take(tokens, axis=0).astype(np.float32)
+        missing = outcomes / (1 + np.exp(hidden @ common.T * outcomes))
+        back, steps = missing @ common, [(1, slice(self.tree.common, None), missing.T @ hidden)]
+        owners, having, nodes, signs = self.tree.rare_decisions(tokens)
+        if having:
+            own = hidden.take(np.concatenate([owners[:n] for n in having]), axis=0)
+            decided = self.nodes.take(nodes, axis=0)
+            missing = (signs / (1 + np.exp(np.einsum("nd,nd->n", own, decided) * signs)))[:, None]
+            steps.append((1, *_summed(nodes, np.multiply(own, missing, out=own))))
+            total = np.zeros_like(hidden)
+            _added_up(np.multiply(decided, missing, out=decided), having, total)
+            back[owners] += total
+        # Every token is in the context of those around it, so their gradients are added up place by place.
+        spread = np.zeros((len(text) + 2 * SIDE, WIDTH), np.float32)
+        spread[at + SIDE] = back * (1 - hidden ** 2)  # 0 for the constant
+        inner = spread[2 * SIDE:len(text)]
+        steps.append((2, slice(None), np.stack([np.einsum("nd,nd->d", inner, vectors) for vectors in around])))
+        gradient = np.zeros((len(text), WIDTH), np.float32)
+        for k, place in zip(OFFSETS, self.places):
+            gradient += spread[SIDE - k:SIDE - k + len(text)] * place
+        steps.append((0, *_summed(text, gradient)))
+        for which, rows, gradient in steps:
+            self.seen[which][rows] += np.einsum("nd,nd->n", gradient, gradient) / WIDTH
+            self.weights[which][rows] += (LEARNING_RATE / np.sqrt(self.seen[which][rows]))[:, None] * gradient
 
 
 def _flat(column: pa.Array, edge: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -140,6 +208,13 @@ def _flat(column: pa.Array, edge: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return flat, at, owner
 
 
+def _stretches(flat: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``BATCH`` tokens at a time with what lies around and between them, and where they are in that."""
+    for k in range(0, len(at), BATCH):
+        part = at[k:k + BATCH]
+        yield flat[part[0] - SIDE:part[-1] + SIDE + 1], part - part[0] + SIDE
+
+
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, DOCUMENTS):
@@ -184,9 +259,8 @@ def train_network(ids: DataFrame, tree: TokenTree) -> WindowNetwork:
             own, trained = WindowNetwork(start.value[0], [w.copy() for w in start.value[1]]), 0
             for batch in _parts(batches):
                 flat, at, _ = _flat(batch.column("ids"), len(start.value[0].sizes))
-                for k in range(0, len(at), BATCH):
-                    part = at[k:k + BATCH]
-                    own.train(flat[part[:, None] + OFFSETS], flat[part])
+                for text, places in _stretches(flat, at):
+                    own.train(text, places)
                 trained += len(at)
             if trained:
                 slices = np.array_split(np.concatenate([w.reshape(-1) for w in own.weights]), SLICES)
@@ -223,8 +297,7 @@ def score_documents(ids: DataFrame, network: WindowNetwork) -> DataFrame:
         scorer = WindowNetwork(*model.value)
         for batch in _parts(batches):
             flat, at, owner = _flat(batch.column("ids"), len(scorer.tree.sizes))
-            found = [scorer.log_probabilities(flat[part[:, None] + OFFSETS], flat[part])
-                     for part in np.split(at, range(BATCH, len(at), BATCH))]
+            found = [np.zeros(0), *[scorer.score(text, places) for text, places in _stretches(flat, at)]]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.bincount(owner, minlength=batch.num_rows), pa.int64()),
                  pa.array(np.bincount(owner, np.concatenate(found), batch.num_rows), pa.float64())],
