@@ -28,9 +28,12 @@ WIDTH = 16
 ROUNDS = 1
 LEARNING_RATE = 0.1
 
-#: Positions that are looked at together.
+#: Positions that are learned together.
 BATCH = 2048
 
+#: Positions that are scored together; their number does not change a score.
+SCORED = 4096
+
 #: So many of the commonest decisions are computed for all positions at once, on the path or not.
 COMMON = 20
 
@@ -136,9 +139,9 @@ class WindowNetwork:
         return [vectors[SIDE + k:len(text) - SIDE + k] for k in OFFSETS]
 
     def _hidden(self, around: list[np.ndarray]) -> np.ndarray:
-        hidden = around[0] * self.places[0]
+        hidden, part = around[0] * self.places[0], np.empty_like(around[0])
         for vectors, place in zip(around[1:], self.places[1:]):
-            hidden += vectors * place
+            hidden += np.multiply(vectors, place, out=part)
         np.tanh(hidden, out=hidden)
         hidden[:, -1] = 1
         return hidden
@@ -172,7 +175,10 @@ class WindowNetwork:
         around, tokens = self._around(text), text.take(at)
         hidden = self._hidden(around).take(at - SIDE, axis=0)
         common, outcomes = self.nodes[self.tree.common:], self.tree.outcomes.take(tokens, axis=0).astype(np.float32)
-        missing = outcomes / (1 + np.exp(hidden @ common.T * outcomes))
+        missing = hidden @ common.T
+        np.exp(np.multiply(missing, outcomes, out=missing), out=missing)
+        missing += 1
+        np.divide(outcomes, missing, out=missing)
         back, steps = missing @ common, [(1, slice(self.tree.common, None), missing.T @ hidden)]
         owners, having, nodes, signs = self.tree.rare_decisions(tokens)
         if having:
@@ -188,9 +194,9 @@ class WindowNetwork:
         spread[at + SIDE] = back * (1 - hidden ** 2)  # 0 for the constant
         inner = spread[2 * SIDE:len(text)]
         steps.append((2, slice(None), np.stack([np.einsum("nd,nd->d", inner, vectors) for vectors in around])))
-        gradient = np.zeros((len(text), WIDTH), np.float32)
+        gradient, part = np.zeros((2, len(text), WIDTH), np.float32)
         for k, place in zip(OFFSETS, self.places):
-            gradient += spread[SIDE - k:SIDE - k + len(text)] * place
+            gradient += np.multiply(spread[SIDE - k:SIDE - k + len(text)], place, out=part)
         steps.append((0, *_summed(text, gradient)))
         for which, rows, gradient in steps:
             self.seen[which][rows] += np.einsum("nd,nd->n", gradient, gradient) / WIDTH
@@ -208,10 +214,10 @@ def _flat(column: pa.Array, edge: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return flat, at, owner
 
 
-def _stretches(flat: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """``BATCH`` tokens at a time with what lies around and between them, and where they are in that."""
-    for k in range(0, len(at), BATCH):
-        part = at[k:k + BATCH]
+def _stretches(flat: np.ndarray, at: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``size`` tokens at a time with what lies around and between them, and where they are in that."""
+    for k in range(0, len(at), size):
+        part = at[k:k + size]
         yield flat[part[0] - SIDE:part[-1] + SIDE + 1], part - part[0] + SIDE
 
 
@@ -259,7 +265,7 @@ def train_network(ids: DataFrame, tree: TokenTree) -> WindowNetwork:
             own, trained = WindowNetwork(start.value[0], [w.copy() for w in start.value[1]]), 0
             for batch in _parts(batches):
                 flat, at, _ = _flat(batch.column("ids"), len(start.value[0].sizes))
-                for text, places in _stretches(flat, at):
+                for text, places in _stretches(flat, at, BATCH):
                     own.train(text, places)
                 trained += len(at)
             if trained:
@@ -297,7 +303,7 @@ def score_documents(ids: DataFrame, network: WindowNetwork) -> DataFrame:
         scorer = WindowNetwork(*model.value)
         for batch in _parts(batches):
             flat, at, owner = _flat(batch.column("ids"), len(scorer.tree.sizes))
-            found = [np.zeros(0), *[scorer.score(text, places) for text, places in _stretches(flat, at)]]
+            found = [np.zeros(0), *[scorer.score(text, places) for text, places in _stretches(flat, at, SCORED)]]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.bincount(owner, minlength=batch.num_rows), pa.int64()),
                  pa.array(np.bincount(owner, np.concatenate(found), batch.num_rows), pa.float64())],
