@@ -80,6 +80,8 @@ class TokenTree:
         self.signs = 2 * self.turns - 1
         self.outcomes[owner[common], self.nodes[common] - self.common] = self.signs[common]
         self.rare = self.sizes - np.bincount(owner[common], minlength=tokens)
+        # Small tables stay in the processor's cache; 16 bits hold every node.
+        self.nodes, self.signs = self.nodes.astype(np.uint16), self.signs.astype(np.int8)
 
     def rare_decisions(self, tokens: np.ndarray) -> tuple[np.ndarray, list[int], np.ndarray, np.ndarray]:
         """The decisions that lead to ``tokens``, without the common ones: all first ones, all second ones, and so on.
@@ -109,7 +111,8 @@ def _summed(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     order = np.argsort(keys, kind="stable")
     keys = keys.take(order)
     firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys.take(firsts), np.add.reduceat(rows.take(order, axis=0), firsts, axis=0)
+    # Two columns are added as one complex number, which halves the number of short sums.
+    return keys.take(firsts), np.add.reduceat(rows.take(order, axis=0).view(np.complex64), firsts, axis=0).view(np.float32)
 
 
 def _log_chance(odds: np.ndarray) -> np.ndarray:
@@ -188,7 +191,9 @@ class WindowNetwork:
             steps.append((1, *_summed(nodes, np.multiply(own, missing, out=own))))
             total = np.zeros_like(hidden)
             _added_up(np.multiply(decided, missing, out=decided), having, total)
-            back[owners] += total
+            ranks = np.empty_like(owners)
+            ranks[owners] = np.arange(len(owners))
+            back += total.take(ranks, axis=0)
         # Every token is in the context of those around it, so their gradients are added up place by place.
         spread = np.zeros((len(text) + 2 * SIDE, WIDTH), np.float32)
         spread[at + SIDE] = back * (1 - hidden ** 2)  # 0 for the constant
